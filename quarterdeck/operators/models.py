@@ -18,8 +18,11 @@ from quarterdeck.schemas import FACT_COLUMNS, STAGED_FACT_COLUMNS
 DEDUPE_KEYS = ("cik", "concept", "period_end_date")
 
 
-def stage_company_facts(raw: DataFrame) -> DataFrame:
-    """Typed raw facts: strict dates, numeric value, upper-cased ticker; no row dropped."""
+def stage_company_facts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed raw facts: strict dates, numeric value, upper-cased ticker; no row dropped.
+
+    ``keep`` names raw columns to carry along unchanged (for example ``batch_date``).
+    """
     return raw.select(
         "cik",
         F.upper("ticker").alias("ticker"),
@@ -32,6 +35,7 @@ def stage_company_facts(raw: DataFrame) -> DataFrame:
         "fp",
         "form",
         strict_date("filed").alias("filed"),
+        *keep,
     )
 
 

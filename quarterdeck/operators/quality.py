@@ -12,9 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-REPORT_SCHEMA = StructType.fromDDL(
+from quarterdeck.schemas import flat_schema
+
+REPORT_SCHEMA = flat_schema(
     "relation string, check_name string, column_name string, n_failed bigint, passed boolean"
 )
 

@@ -114,9 +114,16 @@ def replay_daily_incremental(spark: SparkSession, root: str, table_path: str | N
     appended_path = f"{path}-appended"
     fact_store.write_fact_table(read_table(spark, root, "financial_facts"), path)
     mark = eager_mark(fact_store.read_fact_table(spark, path))
-    days = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").collect()]
+    # The mark only grows, so rows that cannot pass the first day's text filter never
+    # matter again: set them apart once, then each day deduplicates only this remainder.
+    recent_path = f"{path}-recent-raw"
+    raw.filter(F.col("period_end_date") >= F.lit(f"{mark.year:04d}")).write.mode("overwrite").parquet(recent_path)
+    recent = spark.read.parquet(recent_path)
+    # A day that lands none of these rows leaves the candidates as they were the day before,
+    # all of them already at or below the mark, so only days with such rows can append.
+    days = [r[0] for r in recent.select("batch_date").distinct().orderBy("batch_date").collect()]
     for day in days:
-        rows = candidate_facts(raw.filter(F.col("batch_date") <= F.lit(day)), mark)
+        rows = candidate_facts(recent.filter(F.col("batch_date") <= F.lit(day)), mark)
         day_path = f"{appended_path}/appended_on={day}"
         rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(day_path)
         newest = spark.read.parquet(day_path).agg(F.max("period_end_date")).first()[0]

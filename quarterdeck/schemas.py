@@ -2,7 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+    "boolean": BooleanType(),
+}
+
+
+def flat_schema(ddl: str) -> StructType:
+    """A StructType from 'name type, name type, ...' with simple types only (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[type_name], True))
+    return StructType(fields)
+
 
 # Landed company-facts document, first level: the namespaces keep their text so that
 # their order survives and a namespace that is not an object fails alone.
@@ -23,14 +51,14 @@ RAW_FACT_COLUMNS = (
     "cik", "ticker", "concept", "unit", "period_end_date", "val",
     "accn", "fy", "fp", "form", "filed",
 )
-RAW_FACTS = StructType.fromDDL(
+RAW_FACTS = flat_schema(
     "cik string, ticker string, concept string, unit string, period_end_date string, "
     "val string, accn string, fy bigint, fp string, form string, filed string"
 )
 RAW_SUBMISSION_COLUMNS = (
     "cik", "ticker", "company_name", "accession_no", "form", "filed", "report_period",
 )
-RAW_SUBMISSIONS = StructType.fromDDL(
+RAW_SUBMISSIONS = flat_schema(
     "cik string, ticker string, company_name string, accession_no string, form string, "
     "filed string, report_period string"
 )
@@ -42,19 +70,19 @@ FACT_COLUMNS = (
     "cik", "ticker", "concept", "unit", "period_end_date", "value",
     "accn", "filed", "fy", "fp", "form",
 )
-FACTS = StructType.fromDDL(
+FACTS = flat_schema(
     "cik string, ticker string, concept string, unit string, period_end_date date, "
     "value double, accn string, filed date, fy bigint, fp string, form string"
 )
 HISTORY_COLUMNS = (
     "cik", "company_name", "filed", "scd_id", "updated_at", "valid_from", "valid_to",
 )
-HISTORY = StructType.fromDDL(
+HISTORY = flat_schema(
     "cik string, company_name string, filed date, scd_id string, updated_at date, "
     "valid_from date, valid_to date"
 )
-JOB_LOG = StructType.fromDDL(
+JOB_LOG = flat_schema(
     "job_id string, user_email string, creation_time timestamp, statement_type string, "
     "total_bytes_processed bigint"
 )
-LANDED_DOCUMENT = StructType.fromDDL("file_path string, landed_at timestamp, body string")
+LANDED_DOCUMENT = flat_schema("file_path string, landed_at timestamp, body string")
