@@ -94,24 +94,41 @@ def resolve_period_end(docs: DataFrame) -> DataFrame:
     ).filter(F.col("period_end_date").isNotNull())
 
 
+def rows_per_document(facts: Column, selected: Column) -> Column:
+    """How many raw rows a document's chosen concepts give, counted inside the row:
+    observations with a usable period end, over every unit of every chosen concept."""
+    chosen_units = F.transform(
+        F.filter(facts, lambda f: F.array_contains(selected, f["concept"])),
+        lambda f: F.from_json(f["body"], FACT_UNITS)["units"],
+    )
+    per_fact = F.transform(
+        chosen_units,
+        lambda units: F.aggregate(
+            F.coalesce(F.map_values(units), F.array()),
+            F.lit(0).cast("bigint"),
+            lambda acc, obs: acc + F.coalesce(F.size(F.filter(obs, lambda o: period_end(o).isNotNull())), F.lit(0)),
+        ),
+    )
+    return F.aggregate(per_fact, F.lit(0).cast("bigint"), lambda acc, n: acc + n)
+
+
 def ingest_summary(docs: DataFrame, companies: DataFrame) -> DataFrame:
     """Per requested (ticker, cik): tier used (0 when nothing usable), core concepts found,
-    rows produced. Counts aggregate per company before meeting the small pair list."""
-    cat = concept_catalog(docs, ciks=companies).select(
-        "cik", "tier", F.when(F.col("tier") > 0, F.size("core")).otherwise(0).alias("n_core")
+    rows produced. Each document is summarised inside its own row (one parse, no explode);
+    the per-company results then meet the small pair list."""
+    cat = concept_catalog(docs, keep_bodies=True, ciks=companies).select(
+        "cik",
+        "tier",
+        F.when(F.col("tier") > 0, F.size("core")).otherwise(0).alias("n_core"),
+        rows_per_document(F.col("facts"), F.col("selected")).alias("n_rows"),
     )
-    rows = selected_observations(docs, companies).groupBy("cik").agg(F.count(F.lit(1)).alias("n_rows"))
     pairs = companies.select("cik", "ticker")
-    return (
-        pairs.join(cat, "cik", "left")
-        .join(rows, "cik", "left")
-        .select(
-            "cik",
-            "ticker",
-            F.coalesce("tier", F.lit(0)).cast("int").alias("tier"),
-            F.coalesce("n_core", F.lit(0)).cast("bigint").alias("n_core"),
-            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        )
+    return pairs.join(cat, "cik", "left").select(
+        "cik",
+        "ticker",
+        F.coalesce("tier", F.lit(0)).cast("int").alias("tier"),
+        F.coalesce("n_core", F.lit(0)).cast("bigint").alias("n_core"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
     )
 
 
