@@ -37,6 +37,23 @@ def ttm_revenue(revenue: DataFrame) -> DataFrame:
     )
 
 
+def revenue_growth(revenue: DataFrame) -> DataFrame:
+    """Each revenue row against the previous row of the same company and concept by period
+    end: the previous value, the change and the relative change (NULL without a usable
+    previous value). The window is per company and concept, so it stays small after
+    deduplication."""
+    previous = F.lag("value").over(
+        Window.partitionBy("cik", "concept").orderBy(F.col("period_end_date").asc_nulls_first())
+    )
+    with_prev = revenue.select("cik", "concept", "period_end_date", "value", previous.alias("previous_value"))
+    change = F.col("value") - F.col("previous_value")
+    return with_prev.select(
+        "*",
+        change.alias("change"),
+        F.when(F.col("previous_value") != 0, change / F.abs(F.col("previous_value"))).alias("growth"),
+    )
+
+
 def latest_ttm_revenue(ttm: DataFrame) -> DataFrame:
     """Each company's trailing revenue at its latest period end."""
     latest = Window.partitionBy("cik").orderBy(

@@ -24,6 +24,10 @@ def ttm_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.ttm_revenue(revenue_facts(spark, root))
 
 
+def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_growth(revenue_facts(spark, root))
+
+
 def latest_ttm_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.latest_ttm_revenue(ttm_revenue(spark, root))
 
