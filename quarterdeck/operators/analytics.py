@@ -127,11 +127,12 @@ def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per landing day: rows, distinct rows, extra copies, and distinct rows already seen on
     an earlier day.
 
-    Rows are counted per (row, day) first (map-side combine), then one window over the row
-    finds the first day it landed; the window reuses the aggregate's partitioning.
+    Rows are counted per (row, day) first with a map-side combine, so a row loaded many
+    times is collapsed before any shuffle; one window over the row then finds the first day
+    it landed.
     """
     cols = list(RAW_FACT_COLUMNS)
-    per_day = raw.repartition(*cols).groupBy(*cols, "batch_date").agg(F.count(F.lit(1)).alias("copies"))
+    per_day = raw.groupBy(*cols, "batch_date").agg(F.count(F.lit(1)).alias("copies"))
     first_day = F.min("batch_date").over(Window.partitionBy(*cols))
     marked = per_day.withColumn("seen_before", F.col("batch_date") > first_day)
     return marked.groupBy("batch_date").agg(

@@ -106,24 +106,27 @@ def quarterly_facts(normalized: DataFrame) -> DataFrame:
     return normalized.filter(is_quarterly())
 
 
+def preference_key(staged_columns: tuple[str, ...] = STAGED_FACT_COLUMNS) -> Column:
+    """The dedupe preference as one ascending, orderable struct (smallest is kept): the same
+    order as :func:`preference_order`, with the latest filing first and a NULL filing last."""
+    newest_first = F.coalesce(-F.unix_date(F.col("filed")), F.lit(2**31 - 1))
+    rest = [F.col(c) for c in staged_columns if c not in DEDUPE_KEYS]
+    return F.struct(unit_rank("unit").alias("_rank"), newest_first.alias("_newest"), *rest)
+
+
 def dropped_amended_periods(staged: DataFrame) -> DataFrame:
     """Groups whose kept row fails the quarterly filter although some row of it passes.
 
-    One window does both: the kept row and the number of passing rows of its group.
+    One aggregate per group finds both the kept row (the smallest preference key) and the
+    number of passing rows; both combine map-side, so a group holding a large share of all
+    rows is reduced before the shuffle.
     """
-    group = Window.partitionBy(*DEDUPE_KEYS)
-    ranked = staged.select(
-        *DEDUPE_KEYS,
-        "form",
-        "fp",
-        is_quarterly().alias("passes"),
-        F.row_number().over(dedupe_window()).alias("_rn"),
-        F.count_if(is_quarterly()).over(group).alias("n_passing"),
-    )
-    return ranked.filter((F.col("_rn") == 1) & ~F.col("passes") & (F.col("n_passing") > 0)).select(
+    kept = F.min(F.struct(preference_key().alias("key"), F.col("form"), F.col("fp"), is_quarterly().alias("passes")))
+    grouped = staged.groupBy(*DEDUPE_KEYS).agg(kept.alias("kept"), F.count_if(is_quarterly()).alias("n_passing"))
+    return grouped.filter(~F.col("kept.passes") & (F.col("n_passing") > 0)).select(
         *DEDUPE_KEYS,
-        F.col("form").alias("kept_form"),
-        F.col("fp").alias("kept_fp"),
+        F.col("kept.form").alias("kept_form"),
+        F.col("kept.fp").alias("kept_fp"),
         F.col("n_passing").cast("bigint"),
     )
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what several jobs return, used to check them.
+"""DuckDB SQL stating what several jobs return, used to check them (the expected results).
 
 Each ``sql/<job>.sql`` file is one job's result over the input tables (registered as views
 under their names). Files starting with ``_`` are shared building blocks, spliced in by
@@ -23,7 +23,7 @@ def _expand(text: str, parts: dict[str, str]) -> str:
     return text
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     parts = {p.stem[1:]: p.read_text().strip() for p in SQL_DIR.glob("_*.sql")}
     return {
         p.stem: _expand(p.read_text().strip(), parts)

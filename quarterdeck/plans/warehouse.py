@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.operators import analytics, models, quality
+from quarterdeck.schemas import FACT_COLUMNS, FACTS
 from quarterdeck.sources import fact_store
 from quarterdeck.sources.storage import path_exists
 from quarterdeck.sources.tables import read_table
@@ -133,15 +134,18 @@ def audit_fact_layout(spark: SparkSession, root: str, path: str | None = None) -
 
 
 def build_marts(spark: SparkSession, root: str, target: str, run_tests: bool = True) -> dict[str, str]:
-    """Build and store staging-derived marts under ``target``: the partitioned, sorted fact
-    table and both dimensions. Returns the stored paths."""
+    """Build and store the models under ``target``: the normalized facts (deduplicated once
+    and kept, since every later model and test reads them), the partitioned and sorted fact
+    table, and both dimensions; then run the data tests over the stored tables."""
     stg = staged_facts(spark, root)
     subs = staged_submissions(spark, root)
-    paths = {name: f"{target.rstrip('/')}/{name}" for name in MART_NAMES}
-    normalized = models.dedupe_facts(stg)
+    base = target.rstrip("/")
+    paths = {name: f"{base}/{name}" for name in (*MART_NAMES, "int_companyfacts_normalized")}
+    models.dedupe_facts(stg).write.mode("overwrite").parquet(paths["int_companyfacts_normalized"])
+    normalized = read_normalized(spark, paths["int_companyfacts_normalized"])
     fact_store.write_fact_table(models.quarterly_facts(normalized), paths["fct_financials_quarterly"])
     models.dim_company(subs).write.mode("overwrite").parquet(paths["dim_company"])
-    models.dim_concept(stg).write.mode("overwrite").parquet(paths["dim_concept"])
+    models.dim_concept(normalized).write.mode("overwrite").parquet(paths["dim_concept"])
     if run_tests:
         tests = quality.model_tests(
             stg,
@@ -150,40 +154,38 @@ def build_marts(spark: SparkSession, root: str, target: str, run_tests: bool = T
             spark.read.parquet(paths["dim_company"]),
             fact_store.read_fact_table(spark, paths["fct_financials_quarterly"]),
         )
-        tests.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_model_tests")
-        paths["_model_tests"] = f"{target.rstrip('/')}/_model_tests"
+        paths["_model_tests"] = f"{base}/_model_tests"
+        tests.write.mode("overwrite").parquet(paths["_model_tests"])
     return paths
 
 
+def read_normalized(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FACTS).parquet(path).select(*FACT_COLUMNS)
+
+
 def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Build every relation, store the marts, run the data tests; one row count per relation.
+    """Build every relation, store the models, run the data tests; one row count per relation.
 
-    Staging counts equal the raw counts (staging drops nothing) and the normalized count is
-    the number of distinct (cik, concept, period_end_date) keys; both come from one
-    aggregate each instead of materialising the views.
+    Staging drops no row, so its counts are the raw tables' counts; every other count is
+    read from the stored table.
     """
     out = target or new_work_dir(spark, "warehouse")
     paths = build_marts(spark, root, out)
-    raw_facts = read_table(spark, root, "raw_companyfacts")
-    counts = [
-        raw_facts.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("stg_companyfacts").alias("relation"), "n_rows"),
-        read_table(spark, root, "raw_submissions").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit("stg_submissions").alias("relation"), "n_rows"
-        ),
-        models.stage_company_facts(raw_facts).select(*models.DEDUPE_KEYS).distinct().agg(
-            F.count(F.lit(1)).alias("n_rows")
-        ).select(F.lit("int_companyfacts_normalized").alias("relation"), "n_rows"),
+    counted = {
+        "stg_companyfacts": read_table(spark, root, "raw_companyfacts"),
+        "stg_submissions": read_table(spark, root, "raw_submissions"),
+        "int_companyfacts_normalized": read_normalized(spark, paths["int_companyfacts_normalized"]),
+        "dim_company": spark.read.parquet(paths["dim_company"]),
+        "dim_concept": spark.read.parquet(paths["dim_concept"]),
+        "fct_financials_quarterly": fact_store.read_fact_table(spark, paths["fct_financials_quarterly"]),
+    }
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("relation"), "n_rows")
+        for name, df in counted.items()
     ]
-    for name in MART_NAMES:
-        df = (
-            fact_store.read_fact_table(spark, paths[name])
-            if name == "fct_financials_quarterly"
-            else spark.read.parquet(paths[name])
-        )
-        counts.append(df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("relation"), "n_rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
     return result
 
 
