@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.columns import is_quarterly
+from quarterdeck.operators.models import DEDUPE_KEYS, preference_key
 from quarterdeck.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 
 DATE_FLOOR = dt.date(2000, 1, 1)
@@ -28,6 +30,49 @@ def incremental_facts(candidates: DataFrame, existing: DataFrame | None = None,
     return candidates.filter(F.col("period_end_date") > high_water_mark(existing, floor))
 
 
+def replay_incremental(staged_by_day: DataFrame, mark: dt.date) -> DataFrame:
+    """The daily incremental load replayed over every landing day, as one set of jobs.
+
+    ``staged_by_day`` holds staged fact rows with their ``batch_date``; ``mark`` is the
+    target's high-water mark before the first day. Day D's run deduplicates the rows landed
+    up to D, keeps the quarterly ones and appends those dated after the current mark; the
+    mark then becomes the greatest date appended so far. Returns the appended rows with
+    ``appended_on``.
+
+    Two facts make this a set computation. A group's kept row on day D is the best row
+    landed up to D, i.e. a running minimum over the group's landing days. And since the mark
+    is a running maximum, day D's mark is the greatest period end among groups whose kept
+    row first passed the quarterly filter before D, so each group is appended at most once,
+    on the first day its kept row passes, if its date beats that day's mark. Only groups
+    dated after the starting mark can ever matter, and the per-day marks form a table with
+    one row per landing day.
+    """
+    later = staged_by_day.filter(F.col("period_end_date") > F.lit(mark))
+    best = F.min(
+        F.struct(preference_key().alias("key"), *[F.col(c) for c in FACT_COLUMNS if c not in DEDUPE_KEYS])
+    )
+    per_day = later.groupBy(*DEDUPE_KEYS, "batch_date").agg(best.alias("best"))
+    so_far = Window.partitionBy(*DEDUPE_KEYS).orderBy("batch_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    kept = per_day.select(*DEDUPE_KEYS, "batch_date", F.min("best").over(so_far).alias("kept"))
+    passing = kept.filter(is_quarterly(F.col("kept.fp"), F.col("kept.form")))
+    first = passing.groupBy(*DEDUPE_KEYS).agg(
+        F.min("batch_date").alias("appended_on"), F.min_by("kept", F.col("batch_date")).alias("kept")
+    )
+    per_first_day = first.groupBy("appended_on").agg(F.max("period_end_date").alias("day_max"))
+    earlier_days = Window.orderBy("appended_on").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_first_day.select(
+        "appended_on",
+        F.greatest(F.lit(mark), F.coalesce(F.max("day_max").over(earlier_days), F.lit(mark))).alias("day_mark"),
+    )
+    appended = first.join(marks, "appended_on").filter(F.col("period_end_date") > F.col("day_mark"))
+    return appended.select(
+        *[F.col(c) if c in DEDUPE_KEYS else F.col(f"kept.{c}").alias(c) for c in FACT_COLUMNS],
+        F.col("appended_on"),
+    )
+
+
 def incremental_missed_rows(candidates: DataFrame, existing: DataFrame) -> DataFrame:
     """Candidates at or before the target's mark that the target lacks or holds differently.
 

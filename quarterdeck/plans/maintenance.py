@@ -105,33 +105,19 @@ def replay_daily_snapshots(spark: SparkSession, root: str, base: str | None = No
 def replay_daily_incremental(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """The daily incremental load replayed over every landing day, from the existing table.
 
-    Each day is one incremental run over the raw rows landed up to that day; the mark moves
-    with what was appended. Only rows after the current mark are deduplicated each day, and
-    each day's output is written before the next day starts, so lineage stays short.
+    The days are folded into one computation (see ``maintenance.replay_incremental``); the
+    rows it appends are written once, tagged with their day, and added to the fact table.
+    Only raw rows whose period text can beat the starting mark are read past the scan.
     """
     raw = read_table(spark, root, "raw_companyfacts")
     path = table_path or new_work_dir(spark, "fct")
-    appended_path = f"{path}-appended"
     fact_store.write_fact_table(read_table(spark, root, "financial_facts"), path)
     mark = eager_mark(fact_store.read_fact_table(spark, path))
-    # The mark only grows, so rows that cannot pass the first day's text filter never
-    # matter again: set them apart once, then each day deduplicates only this remainder.
-    recent_path = f"{path}-recent-raw"
-    raw.filter(F.col("period_end_date") >= F.lit(f"{mark.year:04d}")).write.mode("overwrite").parquet(recent_path)
-    recent = spark.read.parquet(recent_path)
-    # A day that lands none of these rows leaves the candidates as they were the day before,
-    # all of them already at or below the mark, so only days with such rows can append.
-    days = [r[0] for r in recent.select("batch_date").distinct().orderBy("batch_date").collect()]
-    for day in days:
-        rows = candidate_facts(recent.filter(F.col("batch_date") <= F.lit(day)), mark)
-        day_path = f"{appended_path}/appended_on={day}"
-        rows.select(*FACT_COLUMNS).write.mode("overwrite").parquet(day_path)
-        newest = spark.read.parquet(day_path).agg(F.max("period_end_date")).first()[0]
-        if newest is not None and newest > mark:
-            mark = newest
-    if days:
-        fact_store.write_fact_table(spark.read.parquet(appended_path).select(*FACT_COLUMNS), path, mode="append")
-    if not days:
-        schema = StructType([*fact_store.FACTS.fields, StructField("appended_on", StringType())])
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(appended_path).select(*FACT_COLUMNS, F.col("appended_on").cast("string"))
+    recent = raw.filter(F.col("period_end_date") >= F.lit(f"{mark.year:04d}"))
+    staged = models.stage_company_facts(recent, keep=("batch_date",))
+    appended_path = f"{path}-appended"
+    maintenance.replay_incremental(staged, mark).write.mode("overwrite").partitionBy("appended_on").parquet(appended_path)
+    schema = StructType([*fact_store.FACTS.fields, StructField("appended_on", StringType())])
+    appended = spark.read.schema(schema).parquet(appended_path)
+    fact_store.write_fact_table(appended.select(*FACT_COLUMNS), path, mode="append")
+    return appended.select(*FACT_COLUMNS, "appended_on")

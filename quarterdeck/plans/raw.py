@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,19 +40,21 @@ def append_raw(df: DataFrame, table_path: str) -> None:
 
 
 def append_raw_daily(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Replay the warehouse's daily load: each day appends every batch landed so far.
+    """The raw table after the warehouse's daily loads, each of which appends every batch
+    landed so far (the wildcard load's behaviour).
 
-    This is the wildcard load's behaviour, so a row lands once per day from its own on; the
-    output grows with days x rows by design.
+    A row of day d is appended once by every load on a day >= d. Instead of re-reading the
+    growing input once per day, each row is repeated that many times in one append: the
+    count comes from a table with one row per landing day, joined on the row's own day.
+    The output grows with days x rows by design.
     """
     raw = read_table(spark, root, "raw_companyfacts")
     path = table_path or new_work_dir(spark, "raw-table")
-    days = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").collect()]
-    for day in days:
-        append_raw(raw.filter(F.col("batch_date") <= F.lit(day)), path)
-    if not days:
-        return spark.createDataFrame([], raw.schema)
-    return spark.read.parquet(path)
+    later_loads = Window.orderBy(F.col("batch_date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    loads = raw.select("batch_date").distinct().select("batch_date", F.count(F.lit(1)).over(later_loads).alias("loads"))
+    repeated = raw.join(loads, "batch_date").select(*raw.columns, F.explode(F.array_repeat(F.lit(0), F.col("loads").cast("int"))).alias("_copy"))
+    append_raw(repeated.drop("_copy"), path)
+    return spark.read.schema(raw.schema).parquet(path)
 
 
 def load_raw_tables(spark: SparkSession, landing: str, tables_root: str) -> dict[str, str]:
