@@ -127,11 +127,7 @@ def run_daily_ingest(spark: SparkSession, root: str, landing: str, run_day: dt.d
     documents.quarantine_documents(tagged, paths["quarantine"])
     paths["companyfacts"] = write_raw_batch(flatten.flatten_company_facts(facts_docs, companies), landing, day, "companyfacts")
     paths["submissions"] = write_raw_batch(flatten.flatten_submissions(subs_docs, companies), landing, day, "submissions")
-    landed = spark.read.schema(RAW_FACTS).json(paths["companyfacts"])
-    produced = landed.groupBy("cik", "ticker").agg(F.count(F.lit(1)).alias("landed_rows"))
-    summary = flatten.ingest_summary(facts_docs, companies).join(produced, ["cik", "ticker"], "left").select(
-        "cik", "ticker", "tier", "n_core", F.coalesce("landed_rows", F.lit(0)).cast("bigint").alias("n_rows")
-    )
+    summary = flatten.ingest_summary(facts_docs, companies)
     summary.write.mode("overwrite").parquet(paths["summary"])
     return paths
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarterdeck.operators import analytics
 from quarterdeck.schemas import RAW_FACT_COLUMNS, RAW_FACTS, RAW_SUBMISSION_COLUMNS, RAW_SUBMISSIONS
 from quarterdeck.sources.raw_batches import read_raw_batches, write_raw_batch
+from quarterdeck.sources.storage import path_exists
 from quarterdeck.sources.tables import read_table
 from quarterdeck.sources.workspace import new_work_dir
 
@@ -80,8 +81,15 @@ def load_raw_tables(spark: SparkSession, landing: str, tables_root: str) -> dict
 
 
 def load_day(spark: SparkSession, landing: str, tables_root: str, run_day: dt.date) -> dict[str, str]:
-    """Load one landed day into the raw tables, replacing that day's partition only."""
+    """Load one landed day into the raw tables, replacing that day's partition only.
+
+    A day is loaded only once both of its batches committed (Spark's _SUCCESS marker), so
+    a landing stopped part way is never loaded; reloading a day replaces it.
+    """
     day = run_day.strftime("%Y%m%d")
+    for kind in ("companyfacts", "submissions"):
+        if not path_exists(spark, f"{landing}/{day}/{kind}/_SUCCESS"):
+            raise FileNotFoundError(f"the {kind} batch of {day} has not finished landing")
     paths = {
         "raw_companyfacts": f"{tables_root.rstrip('/')}/raw_companyfacts",
         "raw_submissions": f"{tables_root.rstrip('/')}/raw_submissions",
