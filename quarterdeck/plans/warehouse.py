@@ -32,6 +32,25 @@ def quarterly_fact_rows(spark: SparkSession, root: str) -> DataFrame:
     return models.quarterly_facts(normalized_facts(spark, root))
 
 
+def register_models(spark: SparkSession, root: str) -> list[str]:
+    """Expose the warehouse models to Spark SQL as lazy temporary views, as a SQL user
+    expects them: staging, normalized facts, quarterly facts and both dimensions."""
+    stg = staged_facts(spark, root)
+    subs = staged_submissions(spark, root)
+    normalized = models.dedupe_facts(stg)
+    views = {
+        "stg_companyfacts": stg,
+        "stg_submissions": subs,
+        "int_companyfacts_normalized": normalized,
+        "fct_financials_quarterly": models.quarterly_facts(normalized),
+        "dim_company": models.dim_company(subs),
+        "dim_concept": models.dim_concept(stg),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def stage_company_facts(spark: SparkSession, root: str) -> DataFrame:
     return staged_facts(spark, root)
 
@@ -134,11 +153,19 @@ def audit_fact_layout(spark: SparkSession, root: str, path: str | None = None) -
 
 
 def build_marts(spark: SparkSession, root: str, target: str, run_tests: bool = True) -> dict[str, str]:
+    """Build and store the models from the raw tables under ``root``; see :func:`build_marts_from`."""
+    return build_marts_from(
+        read_table(spark, root, "raw_companyfacts"), read_table(spark, root, "raw_submissions"), target, run_tests
+    )
+
+
+def build_marts_from(raw_facts: DataFrame, raw_submissions: DataFrame, target: str, run_tests: bool = True) -> dict[str, str]:
     """Build and store the models under ``target``: the normalized facts (deduplicated once
     and kept, since every later model and test reads them), the partitioned and sorted fact
     table, and both dimensions; then run the data tests over the stored tables."""
-    stg = staged_facts(spark, root)
-    subs = staged_submissions(spark, root)
+    spark = raw_facts.sparkSession
+    stg = models.stage_company_facts(raw_facts)
+    subs = models.stage_submissions(raw_submissions)
     base = target.rstrip("/")
     paths = {name: f"{base}/{name}" for name in (*MART_NAMES, "int_companyfacts_normalized")}
     models.dedupe_facts(stg).write.mode("overwrite").parquet(paths["int_companyfacts_normalized"])

@@ -17,3 +17,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def register_views(spark: SparkSession, root: str, names: tuple[str, ...] = INPUT_TABLES) -> list[str]:
+    """Expose input tables to Spark SQL as temporary views under their own names."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return list(names)
