@@ -89,9 +89,14 @@ def count_recent_facts(facts: DataFrame, since: dt.date) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, n: int = 1000, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """An unordered preview: up to n rows, optionally projected (the limit is the feature)."""
+def preview(
+    df: DataFrame, n: int = 1000, columns: tuple[str, ...] | None = None, order_by: tuple[str, ...] | None = None
+) -> DataFrame:
+    """A preview of up to n rows, optionally projected (the limit is the feature). Unordered
+    by default; with ``order_by`` it is a repeatable top-n (Spark keeps n rows per task)."""
     out = df.select(*columns) if columns else df
+    if order_by:
+        out = out.orderBy(*order_by)
     return out.limit(n)
 
 

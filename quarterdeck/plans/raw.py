@@ -35,9 +35,13 @@ def write_raw_batch_day(spark: SparkSession, root: str, day: str = BATCH_DAY, la
     return spark.read.schema(RAW_FACTS).option("mode", "FAILFAST").json(path)
 
 
-def append_raw(df: DataFrame, table_path: str) -> None:
-    """Append rows to a raw table; nothing already there is touched."""
-    df.write.mode("append").parquet(table_path)
+def append_raw(df: DataFrame, table_path: str, partition_by: str | None = None) -> None:
+    """Append rows to a raw table, optionally partitioned by a column; nothing already
+    there is touched."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(table_path)
 
 
 def append_raw_daily(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

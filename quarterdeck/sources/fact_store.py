@@ -19,16 +19,25 @@ CLUSTER_COLUMNS = ("cik", "concept")
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def layout_facts(df: DataFrame) -> DataFrame:
-    keys = (PARTITION_COLUMN, *CLUSTER_COLUMNS)
-    return df.select(*FACT_COLUMNS).repartitionByRange(*keys).sortWithinPartitions(*keys)
-
-
-def write_fact_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def layout_facts(
+    df: DataFrame, partition_by: str = PARTITION_COLUMN, cluster_by: tuple[str, ...] = CLUSTER_COLUMNS
+) -> DataFrame:
+    keys = (partition_by, *cluster_by)
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_fact_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: str = PARTITION_COLUMN,
+    cluster_by: tuple[str, ...] = CLUSTER_COLUMNS,
+) -> str:
+    """Write facts partitioned by ``partition_by`` with files sorted by ``cluster_by``."""
     (
-        layout_facts(df)
+        layout_facts(df.select(*FACT_COLUMNS), partition_by, cluster_by)
         .write.mode(mode)
-        .partitionBy(PARTITION_COLUMN)
+        .partitionBy(partition_by)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .parquet(path)
     )
@@ -45,15 +54,20 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
     return sorted({n.split("=", 1)[0] for n in child_names(spark, path) if "=" in n})
 
 
-def audit_fact_layout(spark: SparkSession, path: str) -> DataFrame:
+def audit_fact_layout(
+    spark: SparkSession,
+    path: str,
+    partition_by: str = PARTITION_COLUMN,
+    cluster_by: tuple[str, ...] = CLUSTER_COLUMNS,
+) -> DataFrame:
     """One row per stored partition: its rows and the rows out of (cik, concept) order.
 
     A row is out of order when an earlier row of the same file has a greater (cik, concept)
     pair. The running maximum is a window per file, so the work is bounded by file size.
     """
     stored = spark.read.schema(FACTS).parquet(path).select(
-        PARTITION_COLUMN,
-        F.struct(*CLUSTER_COLUMNS).alias("cluster_key"),
+        partition_by,
+        F.struct(*cluster_by).alias("cluster_key"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.row_index").alias("row"),
     )
@@ -61,6 +75,6 @@ def audit_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     flagged = stored.withColumn(
         "unsorted", F.coalesce(F.max("cluster_key").over(earlier) > F.col("cluster_key"), F.lit(False))
     )
-    return flagged.groupBy(PARTITION_COLUMN).agg(
+    return flagged.groupBy(partition_by).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("unsorted").alias("n_unsorted")
     )
