@@ -94,3 +94,23 @@ def test_cost_stream_restart_matches_batch(spark, sf001):
     got = Counter(tuple(r) for r in query_cost.read_query_cost(spark, f"{base}/out").collect())
     want = Counter(tuple(r) for r in query_cost.daily_read_costs(jobs).collect())
     assert got == want
+
+
+def test_landed_json_file_stream_restart_matches_batch(spark, sf001, tmp_path):
+    from quarterdeck.sources.landed_files import landed_json_stream, read_landed_json
+
+    base = new_work_dir(spark, "test-stream-json")
+    docs = read_table(spark, sf001, "companyfacts_docs").orderBy("landed_at").collect()
+    d = directory.ticker_directory(read_table(spark, sf001, "company_tickers"))
+    companies = directory.requested_companies(directory.resolve_watchlist(read_table(spark, sf001, "watchlist"), d))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    half = len(docs) // 2
+    for part in (docs[:half], docs[half:]):
+        for doc in part:
+            (landing / doc.file_path.split("/")[-1]).write_text(doc.body, encoding="utf-8")
+        stream = landed_json_stream(spark, str(landing))
+        doc_stream.start_document_ingest(stream, companies, f"{base}/out", f"{base}/bad", f"{base}/ckpt").awaitTermination()
+    got = Counter(tuple(r) for r in doc_stream.read_ingested_rows(spark, f"{base}/out").collect())
+    want = Counter(tuple(r) for r in flatten.flatten_company_facts(read_landed_json(spark, str(landing)), companies).collect())
+    assert got == want and sum(want.values()) > 0
