@@ -198,7 +198,3 @@ def daily_states(staged_submissions_by_day: DataFrame) -> DataFrame:
         best["company_name"].alias("company_name"),
         best["filed"].alias("filed"),
     )
-
-
-def fact_rows(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)

@@ -13,12 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.schemas import flat_schema
-
-REPORT_SCHEMA = flat_schema(
-    "relation string, check_name string, column_name string, n_failed bigint, passed boolean"
-)
-
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
