@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import REVENUE_CONCEPTS
+from quarterdeck.functions.columns import REVENUE_CONCEPTS, unit_rank
 from quarterdeck.schemas import RAW_FACT_COLUMNS
 
 TTM_ROWS = 4
@@ -66,6 +66,41 @@ def latest_ttm_revenue(ttm: DataFrame) -> DataFrame:
     )
 
 
+def filing_lag_by_company(quarterly: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per company, days from period end to filing over facts with both dates: count,
+    mean, approximate median and 95th percentile (mergeable sketches, so a company holding a
+    large share of the rows is summarised map-side), and the longest lag."""
+    lag = F.datediff("filed", "period_end_date")
+    dated = quarterly.filter(F.col("filed").isNotNull() & F.col("period_end_date").isNotNull()).select(
+        "cik", lag.alias("lag_days")
+    )
+    agg = dated.groupBy("cik").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.avg("lag_days").alias("avg_lag_days"),
+        F.percentile_approx("lag_days", [0.5, 0.95], accuracy).alias("q"),
+        F.max("lag_days").alias("max_lag_days"),
+    )
+    return agg.select(
+        "cik",
+        "n_facts",
+        "avg_lag_days",
+        F.col("q")[0].alias("p50_lag_days"),
+        F.col("q")[1].alias("p95_lag_days"),
+        "max_lag_days",
+    )
+
+
+def concept_unit_mix(normalized: DataFrame) -> DataFrame:
+    """Per concept, how many deduplicated facts carry a US-dollar unit (rank 1), another
+    USD unit (rank 2) or anything else (rank 3): how often the unit preference decides."""
+    return normalized.groupBy("concept").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_if(unit_rank("unit") == 1).alias("n_usd"),
+        F.count_if(unit_rank("unit") == 2).alias("n_other_usd"),
+        F.count_if(unit_rank("unit") == 3).alias("n_other_units"),
+    )
+
+
 def lookup_facts(facts: DataFrame, cik: str, concept: str, since: dt.date) -> DataFrame:
     """One company's series for one concept from a date on (inclusive).
 

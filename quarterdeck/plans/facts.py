@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators import analytics, maintenance
-from quarterdeck.plans.warehouse import quarterly_fact_rows
+from quarterdeck.plans.warehouse import normalized_facts, quarterly_fact_rows
 from quarterdeck.sources.tables import read_table
 
 SINCE = dt.date(2020, 1, 1)
@@ -28,6 +28,14 @@ def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_growth(revenue_facts(spark, root))
 
 
+def filing_lag_by_company(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.filing_lag_by_company(quarterly_fact_rows(spark, root))
+
+
+def concept_unit_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.concept_unit_mix(normalized_facts(spark, root))
+
+
 def latest_ttm_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.latest_ttm_revenue(ttm_revenue(spark, root))
 

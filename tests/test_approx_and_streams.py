@@ -114,3 +114,24 @@ def test_landed_json_file_stream_restart_matches_batch(spark, sf001, tmp_path):
     got = Counter(tuple(r) for r in doc_stream.read_ingested_rows(spark, f"{base}/out").collect())
     want = Counter(tuple(r) for r in flatten.flatten_company_facts(read_landed_json(spark, str(landing)), companies).collect())
     assert got == want and sum(want.values()) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_filing_lag_quantiles_rank_error(spark, data_dir, scale):
+    from quarterdeck.plans import facts, warehouse
+
+    root = f"{data_dir}/{scale}"
+    lags = defaultdict(list)
+    for r in warehouse.quarterly_facts(spark, root).collect():
+        if r.filed is not None and r.period_end_date is not None:
+            lags[r.cik].append((r.filed - r.period_end_date).days)
+    got = {r.cik: r for r in facts.filing_lag_by_company(spark, root).collect()}
+    assert set(got) == set(lags)
+    for cik, xs in lags.items():
+        xs.sort()
+        r, n = got[cik], len(xs)
+        assert (r.n_facts, r.max_lag_days) == (n, xs[-1])
+        assert abs(r.avg_lag_days - sum(xs) / n) < 1e-6
+        for q, v in ((0.5, r.p50_lag_days), (0.95, r.p95_lag_days)):
+            lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v) - 1
+            assert lo <= hi and lo - max(0.01 * n, 1) <= q * n <= hi + 1 + max(0.01 * n, 1)
