@@ -48,22 +48,29 @@ def read_raw_batches(
 
 
 def write_raw_batches(df: DataFrame, root: str, kind: str | None = None, day_column: str = "batch_date") -> list[str]:
-    """Land many days at once (a backfill): one Spark job, then each day's folder is moved
-    into place as ``root/YYYYMMDD[/kind]``, replacing that day only.
+    """Land many days at once (a backfill into days not landed yet): one Spark job writes
+    every day, then each day's folder is moved into place as ``root/YYYYMMDD[/kind]``.
 
-    Moving a folder is a metadata operation, so the data is written exactly once.
+    Moving a folder is a metadata operation, so the data is written exactly once; each day
+    gets the completion marker once the whole job has committed. A day that is already
+    landed is refused; :func:`write_raw_batch` replaces a single day.
     """
-    from quarterdeck.sources.storage import child_names, move_replacing
+    from uuid import uuid4
+
+    from quarterdeck.sources.storage import child_names, mark_complete, move_new, path_exists, remove_own_folder
 
-    staging = f"{root.rstrip('/')}/_staging-{kind or 'batch'}"
-    df.write.mode("overwrite").option("ignoreNullFields", False).partitionBy(day_column).json(staging)
     spark = df.sparkSession
+    staging = f"{root.rstrip('/')}/_staging-{uuid4().hex[:12]}"
+    df.write.option("ignoreNullFields", False).partitionBy(day_column).json(staging)
+    days = [n.split("=", 1)[1] for n in child_names(spark, staging) if n.startswith(f"{day_column}=")]
+    landed = [day for day in days if path_exists(spark, day_folder(root, day, kind))]
+    if landed:
+        raise FileExistsError(f"days already landed under {root}: {sorted(landed)}")
     moved = []
-    for name in child_names(spark, staging):
-        if not name.startswith(f"{day_column}="):
-            continue
-        day = name.split("=", 1)[1]
+    for day in days:
         target = day_folder(root, day, kind)
-        move_replacing(spark, f"{staging}/{name}", target)
+        move_new(spark, f"{staging}/{day_column}={day}", target)
+        mark_complete(spark, target)
         moved.append(target)
+    remove_own_folder(spark, staging)
     return moved

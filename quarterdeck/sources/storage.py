@@ -48,12 +48,24 @@ def latest_version_path(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def move_replacing(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder this job wrote to ``target``, replacing what was there."""
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder this job wrote to ``target``, which must not exist yet."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     if fs.exists(dst):
-        fs.delete(dst, True)
+        raise FileExistsError(f"{target} already exists")
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the calling job created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write Spark's empty _SUCCESS marker into a folder whose data is known to be whole."""
+    fs, hpath = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(hpath, True).close()

@@ -87,3 +87,16 @@ def test_append_raw_lands_each_row_once_per_later_load(spark, sf001):
     for r in raw_rows.collect():
         want[tuple(r)] += sum(1 for d in days if d >= r.batch_date)
     assert got == want
+
+
+def test_backfilled_days_are_marked_complete_and_never_overwritten(spark, sf001):
+    import pytest
+
+    from quarterdeck.sources.storage import path_exists
+
+    landing = new_work_dir(spark, "test-landing")
+    rows = read_table(spark, sf001, "raw_companyfacts").filter(F.col("batch_date") <= "20261202")
+    paths = write_raw_batches(rows, landing, "companyfacts")
+    assert paths and all(path_exists(spark, f"{p}/_SUCCESS") for p in paths)
+    with pytest.raises(FileExistsError):
+        write_raw_batches(rows, landing, "companyfacts")
