@@ -62,15 +62,17 @@ def write_raw_batches(df: DataFrame, root: str, kind: str | None = None, day_col
     spark = df.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid4().hex[:12]}"
     df.write.option("ignoreNullFields", False).partitionBy(day_column).json(staging)
-    days = [n.split("=", 1)[1] for n in child_names(spark, staging) if n.startswith(f"{day_column}=")]
-    landed = [day for day in days if path_exists(spark, day_folder(root, day, kind))]
-    if landed:
-        raise FileExistsError(f"days already landed under {root}: {sorted(landed)}")
-    moved = []
-    for day in days:
-        target = day_folder(root, day, kind)
-        move_new(spark, f"{staging}/{day_column}={day}", target)
-        mark_complete(spark, target)
-        moved.append(target)
-    remove_own_folder(spark, staging)
+    try:
+        days = [n.split("=", 1)[1] for n in child_names(spark, staging) if n.startswith(f"{day_column}=")]
+        landed = [day for day in days if path_exists(spark, day_folder(root, day, kind))]
+        if landed:
+            raise FileExistsError(f"days already landed under {root}: {sorted(landed)}")
+        moved = []
+        for day in days:
+            target = day_folder(root, day, kind)
+            move_new(spark, f"{staging}/{day_column}={day}", target)
+            mark_complete(spark, target)
+            moved.append(target)
+    finally:
+        remove_own_folder(spark, staging)
     return moved
