@@ -170,7 +170,7 @@ def build_marts_from(raw_facts: DataFrame, raw_submissions: DataFrame, target: s
     paths = {name: f"{base}/{name}" for name in (*MART_NAMES, "int_companyfacts_normalized")}
     models.dedupe_facts(stg).write.mode("overwrite").parquet(paths["int_companyfacts_normalized"])
     normalized = read_normalized(spark, paths["int_companyfacts_normalized"])
-    fact_store.write_fact_table(models.quarterly_facts(normalized), paths["fct_financials_quarterly"])
+    fact_store.write_fact_table(models.quarterly_facts(normalized), paths["fct_financials_quarterly"], mode="overwrite")
     models.dim_company(subs).write.mode("overwrite").parquet(paths["dim_company"])
     models.dim_concept(normalized).write.mode("overwrite").parquet(paths["dim_concept"])
     if run_tests:

@@ -29,11 +29,15 @@ def layout_facts(
 def write_fact_table(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: str = PARTITION_COLUMN,
     cluster_by: tuple[str, ...] = CLUSTER_COLUMNS,
 ) -> str:
-    """Write facts partitioned by ``partition_by`` with files sorted by ``cluster_by``."""
+    """Write facts partitioned by ``partition_by`` with files sorted by ``cluster_by``.
+
+    By default the target must not exist; pass ``mode="append"`` for incremental loads or
+    ``mode="overwrite"`` to rebuild a table in place.
+    """
     (
         layout_facts(df.select(*FACT_COLUMNS), partition_by, cluster_by)
         .write.mode(mode)
