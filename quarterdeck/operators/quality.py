@@ -63,12 +63,14 @@ FACT_SUITE = (
 )
 
 
-def validate(df: DataFrame, suite: Sequence[Expectation] = FACT_SUITE) -> DataFrame:
-    """Evaluate a suite over the whole frame in one aggregate.
+def validate(df: DataFrame, suite: Sequence[Expectation] = FACT_SUITE, limit: int | None = None) -> DataFrame:
+    """Evaluate a suite over the whole frame (or its first ``limit`` rows) in one aggregate.
 
     Returns expectation, column_name, element_count, unexpected_count, success. A type
     expectation tests the declared type: no rows fail if it holds, all rows if it does not.
     """
+    if limit is not None:
+        df = df.limit(limit)
     aggs = [F.count(F.lit(1)).alias("element_count")]
     for i, exp in enumerate(suite):
         if exp.kind == "not_null":
