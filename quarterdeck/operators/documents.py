@@ -95,9 +95,13 @@ def latest_valid_documents(docs: DataFrame, ciks: DataFrame | None = None) -> Da
     tagged = spread(docs).select("file_path", "landed_at", cik_from_path("file_path").alias("cik"), "body")
     if ciks is not None:
         tagged = tagged.join(ciks.select("cik").distinct(), "cik", "left_semi")
+    # Invalid documents get no ordering value, so max_by passes over them. Keeping the test
+    # inside the aggregate (not a filter) lets it run after the spread, in parallel.
+    newest_valid = F.when(is_valid_object("body"), F.struct("landed_at", "file_path"))
     chosen = (
-        tagged.filter(F.col("cik").isNotNull() & is_valid_object("body"))
+        tagged.filter(F.col("cik").isNotNull())
         .groupBy("cik")
-        .agg(F.max_by("file_path", F.struct("landed_at", "file_path")).alias("file_path"))
+        .agg(F.max_by("file_path", newest_valid).alias("file_path"))
+        .filter(F.col("file_path").isNotNull())
     )
     return tagged.join(chosen, ["cik", "file_path"], "left_semi")
