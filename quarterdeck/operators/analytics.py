@@ -101,6 +101,49 @@ def concept_unit_mix(normalized: DataFrame) -> DataFrame:
     )
 
 
+def restatement_impact(staged: DataFrame) -> DataFrame:
+    """Per company, revenue concept and period: the value first filed against the value
+    filed last (filing date, then accession and value break ties), the change, and how
+    many filings reported it. Only rows with a filing date and a value count; both ends
+    come from mergeable min/max aggregates, so repeated loads combine map-side."""
+    dated = staged.filter(
+        F.col("concept").isin(*REVENUE_CONCEPTS)
+        & F.col("filed").isNotNull()
+        & F.col("value").isNotNull()
+        & F.col("period_end_date").isNotNull()
+    )
+    order = F.struct("filed", F.coalesce("accn", F.lit("")).alias("accn"), "value")
+    agg = dated.groupBy("cik", "concept", "period_end_date").agg(
+        F.min(order).alias("first"),
+        F.max(order).alias("last"),
+        F.count_distinct("accn").alias("n_filings"),
+    )
+    return agg.select(
+        "cik",
+        "concept",
+        "period_end_date",
+        F.col("first.filed").alias("first_filed"),
+        F.col("first.value").alias("first_value"),
+        F.col("last.filed").alias("last_filed"),
+        F.col("last.value").alias("last_value"),
+        (F.col("last.value") - F.col("first.value")).alias("change"),
+        "n_filings",
+    )
+
+
+def company_name_changes(history: DataFrame) -> DataFrame:
+    """Each version of the company history that starts under a new name (the first version
+    of a company included), with the name it replaced. A window per company over its few
+    versions."""
+    versions = Window.partitionBy("cik").orderBy(F.col("valid_from").asc_nulls_first(), F.col("scd_id"))
+    with_prev = history.select(
+        "cik", "company_name", "valid_from", F.lag("company_name").over(versions).alias("previous_name"),
+        F.row_number().over(versions).alias("_n"),
+    )
+    changed = (F.col("_n") == 1) | ~F.col("company_name").eqNullSafe(F.col("previous_name"))
+    return with_prev.filter(changed).select("cik", "valid_from", "previous_name", "company_name")
+
+
 def lookup_facts(facts: DataFrame, cik: str, concept: str, since: dt.date) -> DataFrame:
     """One company's series for one concept from a date on (inclusive).
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators import analytics, maintenance
-from quarterdeck.plans.warehouse import normalized_facts, quarterly_fact_rows
+from quarterdeck.plans.warehouse import normalized_facts, quarterly_fact_rows, staged_facts
 from quarterdeck.sources.tables import read_table
 
 SINCE = dt.date(2020, 1, 1)
@@ -36,6 +36,14 @@ def concept_unit_mix(spark: SparkSession, root: str) -> DataFrame:
     return analytics.concept_unit_mix(normalized_facts(spark, root))
 
 
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.restatement_impact(staged_facts(spark, root))
+
+
+def company_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.company_name_changes(read_table(spark, root, "company_snapshot"))
+
+
 def latest_ttm_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.latest_ttm_revenue(ttm_revenue(spark, root))
 

@@ -64,3 +64,22 @@ def test_snapshot_company_history_matches_the_rules(spark, data_dir, scale):
     assert Counter(map(key, got)) == Counter(map(key, want))
     assert len({r["scd_id"] for r in got}) == len(got)
     assert all(sum(1 for r in got if r["cik"] == c and r["valid_to"] is None) <= 1 for c in {r["cik"] for r in got})
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_restatement_impact_matches_plain_python(spark, data_dir, scale):
+    from quarterdeck.plans import facts
+
+    root = f"{data_dir}/{scale}"
+    groups = {}
+    for r in models.stage_company_facts(read_table(spark, root, "raw_companyfacts")).collect():
+        if r.concept in ("us-gaap:Revenues", "us-gaap:SalesRevenueNet") and r.filed and r.value is not None and r.period_end_date:
+            groups.setdefault((r.cik, r.concept, r.period_end_date), []).append(r)
+    want = Counter()
+    for key, rows in groups.items():
+        order = sorted(rows, key=lambda r: (r.filed, r.accn or "", r.value))
+        first, last = order[0], order[-1]
+        n = len({r.accn for r in rows if r.accn is not None})
+        want[(*key, first.filed, first.value, last.filed, last.value, last.value - first.value, n)] += 1
+    got = Counter(tuple(r) for r in facts.restatement_impact(spark, root).collect())
+    assert got == want

@@ -19,7 +19,8 @@ LAZY_JOBS = [
     warehouse.validate_fact_table, warehouse.run_model_tests,
     facts.revenue_facts, facts.ttm_revenue, facts.latest_ttm_revenue, facts.revenue_growth,
     facts.lookup_facts, facts.count_facts, facts.count_recent_facts, facts.company_fact_coverage,
-    facts.facts_with_company_version, facts.preview_facts,
+    facts.facts_with_company_version, facts.preview_facts, facts.filing_lag_by_company,
+    facts.concept_unit_mix, facts.restatement_impact, facts.company_name_changes,
     costs.recent_select_jobs, costs.query_cost_by_user, costs.top_query_costs, costs.approx_bytes_quantiles,
     maintenance.incremental_missed_rows,
     raw.union_batches, raw.raw_duplicate_rows, raw.approx_distinct_filings,
