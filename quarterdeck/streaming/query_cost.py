@@ -2,8 +2,9 @@
 
 Every job counts however late it arrives, so there is no watermark: the state holds one
 row per (user, day), which grows with users and days, not with jobs. Each micro-batch
-writes the complete result as a new version folder; readers take the newest committed one,
-and a batch replayed after a restart rewrites its own version.
+writes only the (user, day) rows it changed, with their new totals, into a folder named by
+its batch id; a batch replayed after a restart rewrites its own folder. Readers take, per
+(user, day), the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterdeck.functions.columns import utc_date
 from quarterdeck.operators.costs import READ_STATEMENT
 from quarterdeck.schemas import JOB_LOG
-from quarterdeck.sources.storage import latest_version_path
+from quarterdeck.sources.storage import child_names
 
 RESULT_SCHEMA = "user_email string, day date, queries bigint, bytes bigint"
 
@@ -33,11 +34,11 @@ def daily_read_costs(jobs: DataFrame) -> DataFrame:
 
 def start_query_cost(jobs: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/v{batch_id:09d}")
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id:09d}")
 
     writer = (
         daily_read_costs(jobs)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -46,7 +47,16 @@ def start_query_cost(jobs: DataFrame, output_path: str, checkpoint: str, availab
 
 
 def read_query_cost(spark: SparkSession, output_path: str) -> DataFrame:
-    latest = latest_version_path(spark, output_path)
-    if latest is None:
+    """Current totals: per (user, day), the row written by the latest batch."""
+    if not child_names(spark, output_path):
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(RESULT_SCHEMA).parquet(latest)
+    rows = spark.read.parquet(output_path)
+    latest = rows.groupBy("user_email", "day").agg(
+        F.max_by(F.struct("queries", "bytes"), F.col("batch")).alias("totals")
+    )
+    return latest.select(
+        "user_email",
+        "day",
+        F.col("totals.queries").cast("bigint").alias("queries"),
+        F.col("totals.bytes").cast("bigint").alias("bytes"),
+    )
