@@ -100,3 +100,18 @@ def test_backfilled_days_are_marked_complete_and_never_overwritten(spark, sf001)
     assert paths and all(path_exists(spark, f"{p}/_SUCCESS") for p in paths)
     with pytest.raises(FileExistsError):
         write_raw_batches(rows, landing, "companyfacts")
+
+
+def test_a_malformed_line_fails_the_read(spark, tmp_path):
+    import pytest
+
+    day = tmp_path / "20270110"
+    day.mkdir()
+    # A made-up batch: one good line and one cut-off line.
+    good = json.dumps({c: None for c in RAW_FACT_COLUMNS} | {"cik": "0000000001", "fy": 2023})
+    (day / "part-0.json").write_text(good + "\n" + '{"cik": "0000000002", "fy": 20', encoding="utf-8")
+    with pytest.raises(Exception):
+        read_raw_batches(spark, str(tmp_path), RAW_FACTS, None, RAW_FACT_COLUMNS).collect()
+    (day / "part-0.json").write_text(good + "\n", encoding="utf-8")
+    rows = read_raw_batches(spark, str(tmp_path), RAW_FACTS, None, RAW_FACT_COLUMNS).collect()
+    assert [(r.cik, r.fy, r.batch_date) for r in rows] == [("0000000001", 2023, "20270110")]
