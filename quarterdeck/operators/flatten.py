@@ -28,7 +28,13 @@ def fiscal_year(fy: Column) -> Column:
 
 def explode_observations(facts: DataFrame, keys: list[str]) -> DataFrame:
     """From rows holding ``concept`` and the fact ``body`` text, one row per observation:
-    keys..., concept, unit, obs_index (1-based), obs."""
+    keys..., concept, unit, obs_index (1-based), obs.
+
+    Fact rows are first spread over tasks by (company, concept): a document is parsed by one
+    task only down to its facts, so a company whose document holds a large share of all
+    observations still has its facts' observations parsed and exploded in parallel.
+    """
+    facts = facts.repartition(*[F.col(k) for k in keys], F.col("concept"))
     units = facts.select(
         *keys, "concept", F.from_json("body", FACT_UNITS)["units"].alias("units")
     )
