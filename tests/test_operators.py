@@ -239,3 +239,44 @@ def test_daily_replay_equals_one_run_per_day(spark):
         return (r.cik, str(r.valid_from), str(r.valid_to), str(r.filed))
 
     assert sorted(map(key, folded.collect())) == sorted(map(key, stepwise.collect()))
+
+
+def test_odd_document_shapes_never_stop_the_job(spark):
+    # Made-up documents with malformed parts; the well-formed fact must still come through.
+    good = _units({"end": "2023-03-31", "val": 7, "fy": 2023, "fp": "Q1", "form": "10-Q"})
+    bodies = {
+        "0000000001": {"facts": 7},
+        "0000000002": {"facts": {"ns": "text", "us-gaap": {"Revenues": good}}},
+        "0000000003": {"facts": {"us-gaap": {"Revenues": {"units": "x"}, "GrossProfit": good}}},
+        "0000000004": {"facts": {"us-gaap": {"Revenues": {"units": {"USD": 5}}, "NetIncomeLoss": good}}},
+        "0000000005": '{"facts": {"us-gaap": {"Revenues": ',
+        "0000000006": "[1, 2, 3]",
+    }
+    docs = _docs(spark, bodies)
+    companies = spark.createDataFrame([(f"T{i}", cik) for i, cik in enumerate(bodies)], "ticker string, cik string")
+    rows = flatten.flatten_company_facts(docs, companies).collect()
+    got = sorted((r.cik, r.concept) for r in rows)
+    assert ("0000000002", "us-gaap:Revenues") in got
+    assert ("0000000003", "us-gaap:GrossProfit") in got
+    assert ("0000000004", "us-gaap:NetIncomeLoss") in got
+    assert not any(cik in ("0000000001", "0000000005", "0000000006") for cik, _ in got)
+    summary = {r.cik: r.tier for r in flatten.ingest_summary(docs, companies).collect()}
+    assert summary["0000000001"] == 0 and summary["0000000005"] == 0 and summary["0000000006"] == 0
+    assert flatten.resolve_period_end(docs).count() >= 3
+
+
+def test_latest_valid_document_is_chosen_per_company(spark):
+    from quarterdeck.operators.documents import latest_valid_documents
+
+    # Made-up landings: company 1 has an older valid file and a newer truncated one;
+    # company 2 has two valid files; company 3 only a broken one.
+    rows = [
+        ("a/CIK0000000001.json", dt.datetime(2027, 1, 1), '{"facts": {}}'),
+        ("b/CIK0000000001.json", dt.datetime(2027, 1, 2), '{"facts": {'),
+        ("a/CIK0000000002.json", dt.datetime(2027, 1, 1), '{"facts": {}}'),
+        ("b/CIK0000000002.json", dt.datetime(2027, 1, 3), '{"facts": {"x": {}}}'),
+        ("a/CIK0000000003.json", dt.datetime(2027, 1, 1), "not json"),
+    ]
+    docs = spark.createDataFrame(rows, "file_path string, landed_at timestamp, body string")
+    got = sorted((r.cik, r.file_path) for r in latest_valid_documents(docs).collect())
+    assert got == [("0000000001", "a/CIK0000000001.json"), ("0000000002", "b/CIK0000000002.json")]
