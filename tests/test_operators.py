@@ -280,3 +280,19 @@ def test_latest_valid_document_is_chosen_per_company(spark):
     docs = spark.createDataFrame(rows, "file_path string, landed_at timestamp, body string")
     got = sorted((r.cik, r.file_path) for r in latest_valid_documents(docs).collect())
     assert got == [("0000000001", "a/CIK0000000001.json"), ("0000000002", "b/CIK0000000002.json")]
+
+
+def test_late_rows_and_restatements_need_a_full_refresh(spark):
+    def fact(cik, day, value):
+        return (cik, "t", "c", "USD", day, value, "a", None, 2023, "Q1", "10-Q")
+
+    existing = spark.createDataFrame([fact("1", dt.date(2023, 6, 30), 10.0)], FACTS)
+    candidates = spark.createDataFrame(
+        [fact("1", dt.date(2023, 6, 30), 12.0), fact("2", dt.date(2023, 3, 31), 5.0), fact("1", dt.date(2023, 9, 30), 3.0)],
+        FACTS,
+    )
+    appended = [(r.cik, r.period_end_date) for r in maintenance.incremental_facts(candidates, existing).collect()]
+    assert appended == [("1", dt.date(2023, 9, 30))]
+    missed = sorted((r.cik, r.reason, r.old_value) for r in maintenance.incremental_missed_rows(candidates, existing).collect())
+    assert missed == [("1", "restated", 10.0), ("2", "missing", None)]
+    assert maintenance.incremental_facts(candidates, None).count() == 3
