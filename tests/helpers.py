@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 from quarterdeck.sources.tables import INPUT_TABLES, table_path
 
@@ -37,3 +39,11 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
+
+
+def scale_root(data_dir: str, scale: str) -> str:
+    """The folder of one scale under the test-data folder; the test is skipped without it."""
+    root = os.path.join(data_dir, scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables under {data_dir}")
+    return root

@@ -14,11 +14,12 @@ from quarterdeck.sources.tables import read_table
 from quarterdeck.sources.workspace import new_work_dir
 from quarterdeck.streaming import documents as doc_stream
 from quarterdeck.streaming import query_cost, raw_load
+from tests.helpers import scale_root
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_distinct_filings_error(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     got = {r.cik: (r.approx_filings, r.n_rows) for r in raw.approx_distinct_filings(spark, root).collect()}
     exact = {
         r.cik: (r.n, r.rows)
@@ -36,7 +37,7 @@ def test_approx_distinct_filings_error(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_bytes_quantiles_rank_error(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     jobs = read_table(spark, root, "job_log")
     values = defaultdict(list)
     for r in jobs.filter((F.col("statement_type") == "SELECT") & F.col("total_bytes_processed").isNotNull()).collect():
@@ -120,7 +121,7 @@ def test_landed_json_file_stream_restart_matches_batch(spark, sf001, tmp_path):
 def test_filing_lag_quantiles_rank_error(spark, data_dir, scale):
     from quarterdeck.plans import facts, warehouse
 
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     lags = defaultdict(list)
     for r in warehouse.quarterly_facts(spark, root).collect():
         if r.filed is not None and r.period_end_date is not None:

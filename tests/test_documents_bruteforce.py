@@ -16,6 +16,7 @@ import pytest
 from quarterdeck.functions.columns import CORE_CONCEPTS
 from quarterdeck.plans import ingest
 from quarterdeck.sources.tables import table_path
+from tests.helpers import scale_root
 
 SCALES = ["sf0.01", "odd"]
 
@@ -116,7 +117,7 @@ def _period_end(ob):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_available_and_selected_concepts(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     docs = _latest_valid(root, "companyfacts_docs")
     want_avail, want_sel = Counter(), Counter()
     for cik, doc in docs.items():
@@ -136,7 +137,7 @@ def test_available_and_selected_concepts(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_flatten_company_facts_and_summary(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     docs = _latest_valid(root, "companyfacts_docs")
     want, summary = Counter(), Counter()
     for ticker, cik in _companies(root):
@@ -166,7 +167,7 @@ def test_flatten_company_facts_and_summary(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_resolve_period_end(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     want = Counter()
     for cik, doc in _latest_valid(root, "companyfacts_docs").items():
         for concept, unit, i, ob in _observations(doc, set(_available(doc))):
@@ -178,7 +179,7 @@ def test_resolve_period_end(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_flatten_submissions(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     docs = _latest_valid(root, "submissions_docs")
     want = Counter()
     for ticker, cik in _companies(root):
@@ -200,7 +201,7 @@ def test_flatten_submissions(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_landed_documents_and_quarantine(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     want, bad = Counter(), Counter()
     for table, kind in (("companyfacts_docs", "companyfacts"), ("submissions_docs", "submissions")):
         for path, landed, body in _rows(root, table, "file_path, landed_at, body"):
@@ -217,7 +218,7 @@ def test_landed_documents_and_quarantine(spark, data_dir, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_keep_selected_concepts(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     chosen = set()
     for cik, doc in _latest_valid(root, "companyfacts_docs").items():
         chosen.update((cik, c) for c in _choice(_available(doc))[1])

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from quarterdeck.operators import models
 from quarterdeck.plans import maintenance
 from quarterdeck.sources.tables import read_table
+from tests.helpers import scale_root
 
 SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_replay_daily_incremental_matches_a_plain_daily_loop(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     raw = read_table(spark, root, "raw_companyfacts")
     mark = read_table(spark, root, "financial_facts").agg(F.max("period_end_date")).first()[0]
     mark = mark or maintenance.maintenance.DATE_FLOOR
@@ -38,7 +39,7 @@ def test_replay_daily_incremental_matches_a_plain_daily_loop(spark, data_dir, sc
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_snapshot_company_history_matches_the_rules(spark, data_dir, scale):
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     state = {
         r.cik: (r.company_name, r.filed)
         for r in models.company_state(models.stage_submissions(read_table(spark, root, "raw_submissions"))).collect()
@@ -70,7 +71,7 @@ def test_snapshot_company_history_matches_the_rules(spark, data_dir, scale):
 def test_restatement_impact_matches_plain_python(spark, data_dir, scale):
     from quarterdeck.plans import facts
 
-    root = f"{data_dir}/{scale}"
+    root = scale_root(data_dir, scale)
     groups = {}
     for r in models.stage_company_facts(read_table(spark, root, "raw_companyfacts")).collect():
         if r.concept in ("us-gaap:Revenues", "us-gaap:SalesRevenueNet") and r.filed and r.value is not None and r.period_end_date:
