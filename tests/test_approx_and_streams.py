@@ -136,3 +136,25 @@ def test_filing_lag_quantiles_rank_error(spark, data_dir, scale):
         for q, v in ((0.5, r.p50_lag_days), (0.95, r.p95_lag_days)):
             lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v) - 1
             assert lo <= hi and lo - max(0.01 * n, 1) <= q * n <= hi + 1 + max(0.01 * n, 1)
+
+
+def test_document_stream_keeps_each_companys_newest_document(spark):
+    import datetime as dt
+    import json
+
+    base = new_work_dir(spark, "test-stream-relanded")
+    companies = spark.createDataFrame([("T", "0000000001")], "ticker string, cik string")
+
+    def doc(day, value):
+        # Made-up facts document; each landing reports a different value.
+        body = {"facts": {"us-gaap": {"Revenues": {"units": {"USD": [{"end": "2023-03-31", "val": value, "fy": 2023}]}}}}}
+        return (f"landing/{day}/companyfacts/CIK0000000001.json", dt.datetime(2027, 1, int(day[-2:])), json.dumps(body))
+
+    schema = "file_path string, landed_at timestamp, body string"
+    truncated = ("landing/20270103/companyfacts/CIK0000000001.json", dt.datetime(2027, 1, 3), '{"facts": ')
+    for rows in ([doc("20270101", 1)], [doc("20270102", 2)], [truncated]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/src")
+        stream = doc_stream.landed_document_stream(spark, f"{base}/src")
+        doc_stream.start_document_ingest(stream, companies, f"{base}/out", f"{base}/bad", f"{base}/ckpt").awaitTermination()
+    got = [(r.cik, float(r.val)) for r in doc_stream.read_ingested_rows(spark, f"{base}/out").collect()]
+    assert got == [("0000000001", 2.0)]
