@@ -7,10 +7,11 @@ each of ``BANDS * ROWS`` coordinates. Two texts agree in a coordinate with the p
 their weighted Jaccard similarity. Throwing stops at a time that leaves a few darts for each
 coordinate whatever the text's length, and goes on only for texts that miss some.
 
-Texts with equal signature bands are candidates. Within a band, each text is compared with the
-band's smallest member; where that leaves a band with members in several groups, all pairs
-between its groups are compared too, so no candidate link is lost while a large group of copies
-costs one comparison each. Similarities are computed exactly.
+Texts with equal signature bands are candidates. Within a band, every text is compared with up
+to ``HUBS`` members: those that share most bands with others, one for each value of a hash. In
+small bands these are nearly all members. In a large family of copies they are the texts that
+were edited least, to which a copy is at least as similar as to the rest, so the family costs a
+few comparisons for each text and not one for each pair. Similarities are computed exactly.
 
 Equal texts are collapsed first. Null texts and texts without words resemble nothing but equal
 ones. Texts of fewer than five words are one element.
@@ -32,6 +33,7 @@ from quarterdeck.llm.links import components
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
+HUBS = 8
 DARTS = BANDS * ROWS * (log(BANDS * ROWS) + 2)
 MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)
 
@@ -165,27 +167,17 @@ def row_classes(documents: DataFrame) -> DataFrame:
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     members = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    banded = stored(members.join(stored(hubs.drop("n"), "band-hubs"), "band"), "bands")
-    stars = banded.where("node <> hub").select(F.col("hub").alias("u"), F.col("node").alias("v"))
-    stars = stored(stars.distinct(), "pairs")
+    sizes = stored(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band-sizes")
+    banded = stored(members.join(sizes, "band"), "bands")
+    central = banded.groupBy("node").agg(F.sum("n").alias("shared"))
+    sliced = banded.join(central, "node").groupBy("band", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("slice"))
+    hubs = stored(sliced.agg(F.max(F.struct("shared", "node")).alias("top")).select("band", "top.node"), "hubs")
+    pairs = banded.join(hubs.withColumnRenamed("node", "hub"), "band").where("node <> hub")
+    pairs = pairs.select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v"))
     wanted = nodes.join(banded.select("node").distinct(), "node").select("node", "id", "fingerprint")
     chosen = one_row_each(texts, wanted).select("node", "text")
     sets = stored(_with_python(chosen, lambda t: elements(t).view(np.int64), "elements"), "elements")
-    links = stored(similar_pairs(stars, sets), "similar")
-    roots = components(links)
-
-    grouped = banded.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    spread = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    undecided = stored(grouped.join(spread.where("low < high").select("band"), "band"), "undecided-bands")
-    one, other = undecided.alias("one"), undecided.alias("other")
-    rest = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.root") < F.col("other.root")))
-    rest = rest.select(
-        F.least("one.node", "other.node").alias("u"), F.greatest("one.node", "other.node").alias("v")
-    )
-    more = stored(similar_pairs(rest.distinct().join(stars, ["u", "v"], "left_anti"), sets), "similar")
-    if more.limit(1).count():
-        roots = components(links.unionByName(more))
+    roots = components(similar_pairs(pairs.distinct(), sets))
 
     classes = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
     return stored(signed.select("doc_id", "fingerprint").join(stored(classes, "classes"), "fingerprint"), "row-classes")
