@@ -31,7 +31,10 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         starts = [token.startswith("Ġ") for token, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])]
         self.starts_chunk = np.array(starts)
+        self.id_type = "<u2" if len(starts) <= 1 << 16 else "<u4"
+        #: Chunks met lately, and those of the time before, which are taken over when met again.
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     @classmethod
     def shared(cls, path: str) -> "ChunkEncoder":
@@ -66,8 +69,11 @@ class ChunkEncoder:
             split = [text.split(" ") for text in group]
             heads = self.whole([parts[0] for parts in split])
             if len(self.known) > CACHE_ENTRIES:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             new = set().union(*(parts[1:] for parts in split)).difference(self.known)
+            again = new.intersection(self.older)
+            self.known.update((chunk, self.older[chunk]) for chunk in again)
+            new -= again
             self.learn(list(new))
             get = self.known.__getitem__
             for text, parts, head in zip(group, split, heads):

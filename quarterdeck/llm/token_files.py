@@ -1,14 +1,15 @@
 """Write a corpus as compressed token ids, in document order, and read it back.
 
-The ids of all documents are counted first; the counts fix one canonical Huffman code. Documents
-are then sorted by ``doc_id`` over the cluster and packed into blocks of whole documents. A block
-is one Parquet row, so files are written and committed as any table and lie in any store:
+Documents are sorted by ``doc_id`` over the cluster, encoded, and kept as plain ids in blocks of
+whole documents. The ids of all blocks are counted; the counts fix one canonical Huffman code, by
+which each block is then packed. A block is one Parquet row, so files are written and committed
+as any table and lie in any store:
 
 - ``part``, ``first``: the file's place in the order, and ids before the block in that part
 - ``doc_ids``, ``lengths``: the block's documents and their numbers of ids, end id included
 - ``bits``, ``checkpoints``: the packed ids, and the bits taken by each run of 128 ids
 
-``<path>/code`` holds the code lengths and ``<path>/blocks`` the blocks. Null texts count as
+``<path>/code`` holds the code lengths and ``<path>/blocks`` the blocks; the plain ids are removed. Null texts count as
 empty and hold the end id alone. Documents that share a ``doc_id`` are ordered by their text's
 hash; a null ``doc_id`` comes first.
 """
@@ -27,59 +28,33 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.chunk_cache import ChunkEncoder, groups
 from quarterdeck.llm.common import text_or_empty
 from quarterdeck.llm.huffman import Code, code_lengths
+from quarterdeck.sources.storage import remove_own_folder
 
 END_ID = 0
 BLOCK_IDS = 1 << 17
-BLOCK_SCHEMA = (
-    "part int, first long, doc_ids array<long>, lengths array<long>, bits binary, checkpoints binary"
-)
+PLACE = "part int, first long, doc_ids array<long>, lengths array<long>"
+PLAIN_SCHEMA = f"{PLACE}, ids binary"
+BLOCK_SCHEMA = f"{PLACE}, bits binary, checkpoints binary"
 DOCUMENT_SCHEMA = "doc_id long, part int, first long, n_tokens long, ids_crc32 long"
 
 
-def id_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """How often each id occurs in the corpus: ``id``, ``n``. At most one row per vocabulary entry."""
+def plain_blocks(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Documents in order, encoded, in blocks of about ``BLOCK_IDS`` ids of 16 bits (32 if the
+    vocabulary needs them)."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, totals = ChunkEncoder.shared(tokenizer_path), np.zeros(1, np.int64)
-        for batch in batches:
-            for texts in groups(batch.column(0).to_pylist()):
-                ids = np.frombuffer(b"".join(encoder.encode(texts)), "<u4")
-                found = np.bincount(ids, minlength=len(totals))
-                found[: len(totals)] += totals
-                found[END_ID] += len(texts)
-                totals = found
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "n"])
-
-    counted = documents.select(text_or_empty().alias("text")).mapInArrow(count, "id long, n long")
-    return counted.groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> None:
-    """Write ``code`` and ``blocks`` under a new folder ``path``."""
-    counts = np.zeros(1, np.int64)
-    rows = id_counts(documents, tokenizer_path).toPandas()
-    if len(rows):
-        counts = np.zeros(int(rows.id.max()) + 1, np.int64)
-        counts[rows.id] = rows.n
-    lengths = code_lengths(counts)
-    spark = documents.sparkSession
-    spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, code = ChunkEncoder.shared(tokenizer_path), Code(lengths)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = ChunkEncoder.shared(tokenizer_path)
         part, first, end = TaskContext.get().partitionId(), 0, np.array([END_ID], "<u4").tobytes()
 
         def block(doc_ids: list, coded: list[bytes]) -> pa.RecordBatch:
-            bits, checkpoints = code.pack(np.frombuffer(b"".join(coded), "<u4"))
+            ids = np.frombuffer(b"".join(coded), "<u4").astype(encoder.id_type).tobytes()
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array([part], pa.int32()), pa.array([first], pa.int64()),
                     pa.array([doc_ids], pa.list_(pa.int64())),
-                    pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int64())),
-                    pa.array([bits], pa.binary()), pa.array([checkpoints], pa.binary()),
+                    pa.array([[len(c) // 4 for c in coded]], pa.list_(pa.int64())), pa.array([ids], pa.binary()),
                 ],
-                ["part", "first", "doc_ids", "lengths", "bits", "checkpoints"],
+                ["part", "first", "doc_ids", "lengths", "ids"],
             )
 
         doc_ids, coded, size = [], [], 0
@@ -97,7 +72,54 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    ordered.mapInArrow(pack, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    return ordered.mapInArrow(encode, PLAIN_SCHEMA)
+
+
+def block_ids(row: dict) -> np.ndarray:
+    """Plain ids of a block; their width follows from their number."""
+    return np.frombuffer(row["ids"], f"<u{len(row['ids']) // sum(row['lengths'])}")
+
+
+def id_counts(blocks: DataFrame) -> DataFrame:
+    """How often each id occurs: ``id``, ``n``. At most one row per vocabulary entry."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1, np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = np.bincount(block_ids(row), minlength=len(totals))
+                found[: len(totals)] += totals
+                totals = found
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["id", "n"])
+
+    counted = blocks.select("lengths", "ids").mapInArrow(count, "id long, n long")
+    return counted.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> None:
+    """Write ``code`` and ``blocks`` under a new folder ``path``."""
+    spark = documents.sparkSession
+    plain_blocks(documents, tokenizer_path).write.option("compression", "zstd").parquet(f"{path}/plain")
+    plain = spark.read.schema(PLAIN_SCHEMA).parquet(f"{path}/plain")
+    rows = id_counts(plain).collect()
+    counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
+    for r in rows:
+        counts[r.id] = r.n
+    lengths = code_lengths(counts)
+    spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(lengths)
+        for batch in batches:
+            packed = [code.pack(block_ids(row)) for row in batch.select(["lengths", "ids"]).to_pylist()]
+            columns = [pa.array(c, pa.binary()) for c in zip(*packed)] or [pa.array([], pa.binary())] * 2
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], *columns], ["part", "first", "doc_ids", "lengths", "bits", "checkpoints"]
+            )
+
+    plain.mapInArrow(pack, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
+    remove_own_folder(spark, f"{path}/plain")
 
 
 def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
