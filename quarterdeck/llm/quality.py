@@ -162,15 +162,16 @@ def fit(rows: list[np.ndarray], bad: np.ndarray) -> Scorer:
     size = 1 << FEATURE_BITS
     if not len(rows) or bad.sum() < 0.5:
         return Scorer(np.zeros(size), -1.0)
-    flat = np.concatenate(rows)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    once = np.unique(row.astype(np.int64) << FEATURE_BITS | flat)
-    owner, feature = once >> FEATURE_BITS, once & (size - 1)
-    among_bad, among_good = (np.bincount(feature, side[owner], size) for side in (bad, 1 - bad))
+    among_bad, among_good = np.zeros(size), np.zeros(size)
+    for found, chance in zip(rows, bad):
+        once = np.unique(found)
+        among_bad[once] += chance
+        among_good[once] += 1 - chance
     odds = np.log((among_bad + 0.5) / (bad.sum() + 1)) - np.log((among_good + 0.5) / ((1 - bad).sum() + 1))
     odds[(among_bad + among_good < min(LEAST_DOCUMENTS, len(rows) / 200)) | (odds < LEAST_LOG_ODDS)] = 0
-    used = odds[flat] != 0
-    flat, row = flat[used], row[used]
+    rows = [found[odds[found] != 0] for found in rows]
+    flat = np.concatenate(rows)
+    row = np.repeat(np.arange(len(rows)), [len(found) for found in rows])
     value = odds[flat]
     weights, squares = np.zeros(size), np.full(size, 1e-8)
     bias = bias_squares = 1e-8
