@@ -41,7 +41,7 @@ QUARTERLY_PERIODS = ("Q1", "Q2", "Q3", "Q4")
 QUARTERLY_FORMS = ("10-Q", "10-K")
 
 # Text of a plain decimal or E-notation number, nothing else.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text of a year-month-day date with hyphens; the calendar check comes from the parser.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # The company id in a landed file name: the digits between "CIK" and ".json".
@@ -114,7 +114,5 @@ def trim_space(c: str | Column) -> Column:
 
 def half_up_gigabytes(total_bytes: str | Column) -> Column:
     """Bytes as gigabytes (10^9) rounded to 2 decimals, halves up, exactly from the integer."""
-    hundredths = F.floor(
-        (col(total_bytes).cast("decimal(38,0)") + F.lit(5_000_000)) / F.lit(10_000_000)
-    )
+    hundredths = F.call_function("div", col(total_bytes).cast("bigint") + F.lit(5_000_000), F.lit(10_000_000))
     return (hundredths.cast("double") / F.lit(100.0)).alias("gb")

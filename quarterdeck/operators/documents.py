@@ -22,15 +22,17 @@ def parse_top(body: str | Column = "body") -> Column:
 
 
 def is_valid_object(body: str | Column = "body") -> Column:
-    """True exactly when the body is a well-formed JSON document with an object at top level.
+    """True exactly when the body is one well-formed JSON document with an object at top level.
 
-    Listing the top-level keys tokenizes the whole document without copying any value, and
-    gives NULL for malformed or truncated text and for non-object documents. The reader
-    stops after the first complete value, so the body must also end with the object's
-    closing brace (white space aside).
+    The reader stops after the first complete value, so the body is parsed inside an array, which
+    must then hold one object, and inside an object, which text after an extra closing brace or
+    bracket would end early.
     """
     text = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$"), F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    held = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "struct<d:map<string,string>>", strict)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & held["d"].isNotNull(), F.lit(False))
 
 
 def tag_documents(docs: DataFrame, kind: str) -> DataFrame:
@@ -72,19 +74,6 @@ def quarantine_documents(tagged: DataFrame, path: str) -> DataFrame:
     return bad.sparkSession.read.parquet(path)
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Give document parsing at least one task per core.
-
-    Parsing is CPU-bound and a document is one row, so when the landed files yield fewer
-    scan tasks than the cluster has cores (a few large files), rows are spread round-robin
-    first. Inputs that already come in enough files are left as they are, without a shuffle.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
-
-
 def latest_valid_documents(docs: DataFrame, ciks: DataFrame | None = None) -> DataFrame:
     """One document per company id: the valid one landed last (file_path breaks ties).
 
@@ -92,11 +81,10 @@ def latest_valid_documents(docs: DataFrame, ciks: DataFrame | None = None) -> Da
     one row per company, so adaptive execution broadcasts it and bodies stay in place.
     ``ciks`` (a frame with a ``cik`` column) limits the work to requested companies.
     """
-    tagged = spread(docs).select("file_path", "landed_at", cik_from_path("file_path").alias("cik"), "body")
+    tagged = docs.select("file_path", "landed_at", cik_from_path("file_path").alias("cik"), "body")
     if ciks is not None:
         tagged = tagged.join(ciks.select("cik").distinct(), "cik", "left_semi")
-    # Invalid documents get no ordering value, so max_by passes over them. Keeping the test
-    # inside the aggregate (not a filter) lets it run after the spread, in parallel.
+    # Invalid documents get no ordering value, so max_by passes over them.
     newest_valid = F.when(is_valid_object("body"), F.struct("landed_at", "file_path"))
     chosen = (
         tagged.filter(F.col("cik").isNotNull())

@@ -101,13 +101,8 @@ def load_day(spark: SparkSession, landing: str, tables_root: str, run_day: dt.da
     facts = spark.read.schema(RAW_FACTS).option("mode", "FAILFAST").json(f"{landing}/{day}/companyfacts")
     subs = spark.read.schema(RAW_SUBMISSIONS).option("mode", "FAILFAST").json(f"{landing}/{day}/submissions")
     for name, df in (("raw_companyfacts", facts), ("raw_submissions", subs)):
-        (
-            df.withColumn("batch_date", F.lit(day))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(paths[name])
-        )
+        # The day's folder is replaced as a whole, so a batch without rows clears it too.
+        df.write.mode("overwrite").parquet(f"{paths[name]}/batch_date={day}")
     return paths
 
 

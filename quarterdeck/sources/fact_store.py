@@ -68,7 +68,10 @@ def audit_fact_layout(
 
     A row is out of order when an earlier row of the same file has a greater (cik, concept)
     pair. The running maximum is a window per file, so the work is bounded by file size.
+    A table that is not partitioned by ``partition_by`` fails the audit with a ValueError.
     """
+    if partition_by not in partition_columns(spark, path):
+        raise ValueError(f"{path} is not partitioned by {partition_by}")
     stored = spark.read.schema(FACTS).parquet(path).select(
         partition_by,
         F.struct(*cluster_by).alias("cluster_key"),

@@ -18,12 +18,11 @@ from quarterdeck.operators import documents, flatten
 from quarterdeck.schemas import LANDED_DOCUMENT, RAW_FACTS
 from quarterdeck.sources.storage import child_names
 
-DEFAULT_FILES_PER_TRIGGER = 1
 DOCUMENT_LOG = "documents"
 ROW_LOG = "rows"
 
 
-def landed_document_stream(spark: SparkSession, path: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def landed_document_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed documents (file_path, landed_at, body) stored as Parquet files."""
     return (
         spark.readStream.schema(LANDED_DOCUMENT)
@@ -49,9 +48,10 @@ def start_document_ingest(
         tagged = documents.tag_documents(batch, documents.FACTS_KIND)
         documents.quarantine_documents(tagged, f"{quarantine_path}/batch={batch_id:09d}")
         chosen = documents.latest_valid_documents(batch, companies).select("cik", "file_path", "landed_at")
-        chosen.write.mode("overwrite").parquet(f"{output_path}/{DOCUMENT_LOG}/batch={batch_id:09d}")
         rows = flatten.flatten_company_facts(batch, companies).join(chosen, "cik")
         rows.write.mode("overwrite").parquet(f"{output_path}/{ROW_LOG}/batch={batch_id:09d}")
+        # The log comes last: a document it names always has its rows.
+        chosen.write.mode("overwrite").parquet(f"{output_path}/{DOCUMENT_LOG}/batch={batch_id:09d}")
 
     writer = docs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

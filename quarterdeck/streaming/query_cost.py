@@ -21,7 +21,7 @@ from quarterdeck.sources.storage import child_names
 RESULT_SCHEMA = "user_email string, day date, queries bigint, bytes bigint"
 
 
-def job_log_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def job_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     return spark.readStream.schema(JOB_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 

@@ -16,7 +16,7 @@ from quarterdeck.schemas import RAW_FACTS
 RAW_FACTS_BY_DAY = StructType([*RAW_FACTS.fields, StructField("batch_date", StringType())])
 
 
-def raw_fact_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_fact_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw fact rows (with batch_date) landed as Parquet files."""
     return spark.readStream.schema(RAW_FACTS_BY_DAY).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 

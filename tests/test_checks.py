@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.columns import half_up_gigabytes, strict_double
 from quarterdeck.operators import models, quality
+from quarterdeck.operators.documents import is_valid_object
 from quarterdeck.plans import facts, warehouse
+from quarterdeck.schemas import FACTS
 from quarterdeck.sources import fact_store
 from quarterdeck.sources.tables import read_table
 from quarterdeck.sources.workspace import new_work_dir
@@ -66,3 +70,28 @@ def test_sample_validation_and_preview_take_at_most_n_rows(spark, sf001):
     assert len(preview) == min(1000, n)
     full = Counter(tuple(r) for r in table.select("cik", "concept", "period_end_date", "value").collect())
     assert not Counter(tuple(r) for r in preview) - full
+
+
+def test_audit_fails_for_an_unpartitioned_table(spark, tmp_path):
+    path = str(tmp_path / "flat")
+    spark.createDataFrame([], FACTS).write.parquet(path)
+    with pytest.raises(ValueError):
+        fact_store.audit_fact_layout(spark, path)
+
+
+def test_broken_documents_are_not_valid(spark):
+    # Deliberately corrupted documents, made up for this test.
+    broken = ['{"a":1}{"b":2}', '{"a":1} x}', '{"a":1}}', "{'a':1}", '{"a":"x\ny"}', '{"a":', "", "[1]", "3", '{"a":1}]', None]
+    good = ['{"a":1}', ' {"a":{"b":[1,2]}} \n', "{}"]
+    rows = spark.createDataFrame([(b,) for b in broken + good], "body string")
+    assert [r[0] for r in rows.select(is_valid_object("body")).collect()] == [False] * len(broken) + [True] * len(good)
+
+
+def test_gigabytes_round_half_up_from_the_integer(spark):
+    rows = spark.createDataFrame([(1_004_999_995,), (1_004_999_999,), (1_005_000_000,), (None,)], "b long")
+    assert [r[0] for r in rows.select(half_up_gigabytes("b")).collect()] == [1.0, 1.0, 1.01, None]
+
+
+def test_a_number_does_not_end_in_a_line_break(spark):
+    rows = spark.createDataFrame([("1.5",), ("1.5\n",)], "v string")
+    assert [r[0] for r in rows.select(strict_double("v")).collect()] == [1.5, None]
