@@ -24,12 +24,17 @@ def read_landed_json(spark: SparkSession, pattern: str) -> DataFrame:
     return _as_documents(spark.read.option("wholetext", True).text(pattern))
 
 
-def landed_json_stream(spark: SparkSession, path: str, files_per_trigger: int = 100) -> DataFrame:
+def trigger_limit(files_per_trigger: int | None) -> dict[str, int]:
+    """Reader option for the most files of one micro-batch; without a number there is no limit."""
+    return {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+
+
+def landed_json_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a stream over a landing folder, oldest files first."""
     stream = (
         spark.readStream.format("text")
         .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_limit(files_per_trigger))
         .load(path)
     )
     return _as_documents(stream)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarterdeck.operators import documents, flatten
 from quarterdeck.schemas import LANDED_DOCUMENT, RAW_FACTS
+from quarterdeck.sources.landed_files import trigger_limit
 from quarterdeck.sources.storage import child_names
 
 DOCUMENT_LOG = "documents"
@@ -26,7 +27,7 @@ def landed_document_stream(spark: SparkSession, path: str, files_per_trigger: in
     """Stream of landed documents (file_path, landed_at, body) stored as Parquet files."""
     return (
         spark.readStream.schema(LANDED_DOCUMENT)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**trigger_limit(files_per_trigger))
         .parquet(path)
     )
 

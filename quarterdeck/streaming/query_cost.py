@@ -16,13 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterdeck.functions.columns import utc_date
 from quarterdeck.operators.costs import READ_STATEMENT
 from quarterdeck.schemas import JOB_LOG
+from quarterdeck.sources.landed_files import trigger_limit
 from quarterdeck.sources.storage import child_names
 
 RESULT_SCHEMA = "user_email string, day date, queries bigint, bytes bigint"
 
 
 def job_log_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    return spark.readStream.schema(JOB_LOG).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(JOB_LOG).options(**trigger_limit(files_per_trigger)).parquet(path)
 
 
 def daily_read_costs(jobs: DataFrame) -> DataFrame:

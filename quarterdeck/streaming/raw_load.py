@@ -12,13 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quarterdeck.operators.models import stage_company_facts
 from quarterdeck.schemas import RAW_FACTS
+from quarterdeck.sources.landed_files import trigger_limit
 
 RAW_FACTS_BY_DAY = StructType([*RAW_FACTS.fields, StructField("batch_date", StringType())])
 
 
 def raw_fact_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw fact rows (with batch_date) landed as Parquet files."""
-    return spark.readStream.schema(RAW_FACTS_BY_DAY).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(RAW_FACTS_BY_DAY).options(**trigger_limit(files_per_trigger)).parquet(path)
 
 
 def start_raw_load(raw: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
