@@ -20,6 +20,7 @@ ones. Texts of fewer than five words are one element.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from math import log
 
 import numpy as np
@@ -35,47 +36,52 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 HUBS = 8
 DARTS = BANDS * ROWS * (log(BANDS * ROWS) + 2)
-MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)
+STEP = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+SHIFTS = np.array([30, 27, 31, 11], np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(MIX[0])
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(MIX[1])
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> SHIFTS[0])
+    x *= MIX[0]
+    x ^= x >> SHIFTS[1]
+    x *= MIX[1]
+    x ^= x >> SHIFTS[2]
+    return x
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    """64-bit hashes of words, equal in all processes."""
-    known = _WORD_HASHES
-    if len(known) > 500_000:
-        known.clear()
-    new = list(set(words).difference(known))
-    if new:
-        from pandas.util import hash_array
+class WordHashes(dict):
+    """64-bit hashes of words, equal in all processes, computed when a word is first seen."""
 
-        known.update(zip(new, hash_array(np.array(new, object), categorize=False).tolist()))
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    def __missing__(self, word: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        value = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
+        return value
 
 
-_WORD_HASHES: dict[str, int] = {}
+_WORD_HASHES = WordHashes()
 
 
 def elements(text: str) -> np.ndarray:
     """Hashes of a text's runs of five words, each occurrence numbered and hashed apart: a run
     that occurs n times gives n distinct elements. Case counts, white space does not."""
-    words = word_hashes(text.split())
+    split = text.split()
+    words = np.fromiter(map(_WORD_HASHES.__getitem__, split), np.uint64, len(split))
     if not len(words):
         return words
     n = max(1, len(words) - WORDS + 1)
-    runs = np.zeros(n, np.uint64)
-    for i in range(min(WORDS, len(words))):
-        runs = mixed(runs + words[i : i + n] + np.uint64(MIX[2]))
+    runs = words[:n].copy()
+    for i in range(1, min(WORDS, len(words))):
+        runs *= STEP  # a polynomial of the word hashes
+        runs += words[i : i + n]
+    runs = mixed(runs)
     order = np.argsort(runs, kind="stable")
     runs = runs[order]
     first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
     again = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    return mixed(runs + again.astype(np.uint64) * np.uint64(MIX[2]))
+    return mixed(runs + again.astype(np.uint64) * STEP)
 
 
 def signature(regions: np.ndarray) -> np.ndarray:
@@ -87,22 +93,25 @@ def signature(regions: np.ndarray) -> np.ndarray:
     coordinates = BANDS * ROWS
     until = DARTS / len(regions)
     while True:
-        state, time = regions, np.zeros(len(regions))
-        darts, times = [], []
-        while len(state):
-            state = mixed(state + np.uint64(MIX[2]))
-            time = time - np.log((state >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54)
-            hit = time < until
-            state, time = state[hit], time[hit]
-            darts.append(state)
-            times.append(time)
-        dart, time = np.concatenate(darts), np.concatenate(times)
+        left, time = regions, np.zeros((len(regions), 1))
+        darts, times, thrown, width = [], [], 0, int(until) + 2
+        while len(left):
+            # The next darts of every region that is not yet past the end, side by side.
+            number = np.arange(thrown + 1, thrown + width + 1).astype(np.uint64)
+            state = mixed(left[:, None] + number * STEP)
+            waits = np.log((state >> SHIFTS[3]) * 2.0**-53 + 2.0**-54)
+            reached_at = time - np.cumsum(waits, axis=1)
+            hit = reached_at < until
+            darts.append(state[hit])
+            times.append(reached_at[hit])
+            more = hit[:, -1]
+            left, time, thrown = left[more], reached_at[more, -1:], thrown + width
+        dart = np.concatenate(darts)[np.argsort(-np.concatenate(times))]
         place = (mixed(dart) % np.uint64(coordinates)).astype(np.int64)
-        order = np.lexsort((time, place))
-        place, dart = place[order], dart[order]
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        if len(first) == coordinates:
-            return dart[first]
+        first, reached = np.zeros(coordinates, np.uint64), np.zeros(coordinates, bool)
+        first[place], reached[place] = dart, True  # the last one written is the earliest dart
+        if reached.all():
+            return first
         until *= 2
 
 
