@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import REVENUE_CONCEPTS, unit_rank
+from quarterdeck.functions.columns import QUARTERLY_PERIODS, REVENUE_CONCEPTS, unit_rank
 from quarterdeck.schemas import RAW_FACT_COLUMNS
 
 TTM_ROWS = 4
+MAX_QUARTER_DAYS = 100
 
 
 def revenue_facts(quarterly: DataFrame) -> DataFrame:
@@ -37,15 +38,22 @@ def ttm_revenue(revenue: DataFrame) -> DataFrame:
     )
 
 
-def revenue_growth(revenue: DataFrame) -> DataFrame:
-    """Each revenue row against the previous row of the same company and concept by period
-    end: the previous value, the change and the relative change (NULL without a usable
-    previous value). The window is per company and concept, so it stays small after
-    deduplication."""
-    previous = F.lag("value").over(
-        Window.partitionBy("cik", "concept").orderBy(F.col("period_end_date").asc_nulls_first())
-    )
-    with_prev = revenue.select("cik", "concept", "period_end_date", "value", previous.alias("previous_value"))
+def revenue_growth(quarterly: DataFrame) -> DataFrame:
+    """Each quarter's revenue against the quarter before it: the previous value, the change and
+    the relative change.
+
+    Only rows of fiscal quarters count, and only within one concept and unit, so a year is never
+    set against a quarter nor one currency against another. The previous value is NULL when the
+    row before ended more than 100 days earlier, because a quarter is missing in between.
+    """
+    series = Window.partitionBy("cik", "concept", "unit").orderBy("period_end_date")
+    quarters = quarterly.filter(
+        F.col("concept").isin(*REVENUE_CONCEPTS)
+        & F.col("fp").isin(*QUARTERLY_PERIODS)
+        & F.col("period_end_date").isNotNull()
+    ).select("cik", "concept", F.upper("unit").alias("unit"), "period_end_date", "value")
+    adjacent = F.datediff("period_end_date", F.lag("period_end_date").over(series)) <= MAX_QUARTER_DAYS
+    with_prev = quarters.select("*", F.when(adjacent, F.lag("value").over(series)).alias("previous_value"))
     change = F.col("value") - F.col("previous_value")
     return with_prev.select(
         "*",
@@ -90,19 +98,26 @@ def filing_lag_by_company(quarterly: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def concept_unit_mix(normalized: DataFrame) -> DataFrame:
-    """Per concept, how many deduplicated facts carry a US-dollar unit (rank 1), another
-    USD unit (rank 2) or anything else (rank 3): how often the unit preference decides."""
-    return normalized.groupBy("concept").agg(
+def concept_unit_mix(staged: DataFrame) -> DataFrame:
+    """Per concept, how many deduplicated facts carry a US-dollar unit (rank 1), another USD unit
+    (rank 2) or anything else (rank 3), and for how many the unit decided: a later filing reported
+    the fact in a less preferred unit and was passed over. Aggregates only, combined map-side."""
+    newest_first = F.coalesce(-F.unix_date("filed"), F.lit(2**31 - 1))
+    facts = staged.groupBy("cik", "concept", "period_end_date").agg(
+        F.min(F.struct(unit_rank("unit").alias("rank"), newest_first.alias("newest"))).alias("kept"),
+        F.min(newest_first).alias("newest"),
+    )
+    return facts.groupBy("concept").agg(
         F.count(F.lit(1)).alias("n_facts"),
-        F.count_if(unit_rank("unit") == 1).alias("n_usd"),
-        F.count_if(unit_rank("unit") == 2).alias("n_other_usd"),
-        F.count_if(unit_rank("unit") == 3).alias("n_other_units"),
+        F.count_if(F.col("kept.rank") == 1).alias("n_usd"),
+        F.count_if(F.col("kept.rank") == 2).alias("n_other_usd"),
+        F.count_if(F.col("kept.rank") == 3).alias("n_other_units"),
+        F.count_if(F.col("kept.newest") > F.col("newest")).alias("n_decided_by_unit"),
     )
 
 
 def restatement_impact(staged: DataFrame) -> DataFrame:
-    """Per company, revenue concept and period: the value first filed against the value
+    """Per company, revenue concept, unit and period: the value first filed against the value
     filed last (filing date, then accession and value break ties), the change, and how
     many filings reported it. Only rows with a filing date and a value count; both ends
     come from mergeable min/max aggregates, so repeated loads combine map-side."""
@@ -113,7 +128,7 @@ def restatement_impact(staged: DataFrame) -> DataFrame:
         & F.col("period_end_date").isNotNull()
     )
     order = F.struct("filed", F.coalesce("accn", F.lit("")).alias("accn"), "value")
-    agg = dated.groupBy("cik", "concept", "period_end_date").agg(
+    agg = dated.groupBy("cik", "concept", F.upper("unit").alias("unit"), "period_end_date").agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         F.count_distinct("accn").alias("n_filings"),
@@ -121,6 +136,7 @@ def restatement_impact(staged: DataFrame) -> DataFrame:
     return agg.select(
         "cik",
         "concept",
+        "unit",
         "period_end_date",
         F.col("first.filed").alias("first_filed"),
         F.col("first.value").alias("first_value"),

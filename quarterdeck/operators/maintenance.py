@@ -128,7 +128,7 @@ def snapshot_history(history: DataFrame, states: DataFrame) -> DataFrame:
     ``states`` holds (cik, step, company_name, filed): the company's state at each step
     (a run of the snapshot). Per company, versus its open version:
 
-    - no open version: the first state opens one (valid_from = updated_at = filed);
+    - no open version: the first state with a filing date opens one (valid_from = updated_at = filed);
     - a state whose filed is strictly after every filed seen so far closes the open
       version at that date and opens a new one, even with an unchanged name;
     - equal, earlier or NULL filed changes nothing; companies without states stay as they are.
@@ -144,16 +144,10 @@ def snapshot_history(history: DataFrame, states: DataFrame) -> DataFrame:
     has_open = F.coalesce(F.col("has_open"), F.lit(False))
     ordered = Window.partitionBy("cik").orderBy("step")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     threshold = F.greatest(F.col("open_filed"), F.max("filed").over(before))
-    first_step = F.row_number().over(ordered) == 1
-    first_filed = F.first("filed").over(whole)
-    stuck = (has_open & F.col("open_filed").isNull()) | (~has_open & first_filed.isNull())
-    opens = (
-        F.when(~has_open & first_step, F.lit(True))
-        .when(stuck, F.lit(False))
-        .otherwise(F.coalesce(F.col("filed") > threshold, F.lit(False)))
-    )
+    undated = has_open & F.col("open_filed").isNull()
+    newer = threshold.isNull() | (F.col("filed") > threshold)
+    opens = ~undated & F.col("filed").isNotNull() & newer
     events = steps.withColumn("opens", opens).filter("opens")
     new_versions = events.select(
         "cik",

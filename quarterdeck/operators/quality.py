@@ -115,12 +115,20 @@ class ValidationError(RuntimeError):
     pass
 
 
-def require_success(report: DataFrame, failed_column: str = "unexpected_count") -> dict:
-    """Fail the job when any expectation failed; return the statistics otherwise."""
-    stats = summarize(report, failed_column)
-    if not stats["success"]:
+def store_validation(
+    report: DataFrame, path: str, fail_on_error: bool = False, failed_column: str = "unexpected_count"
+) -> DataFrame:
+    """Store a validation report (``path/report``) and its outcome and statistics
+    (``path/summary``, one row), and return the stored report. With ``fail_on_error`` a failed
+    suite fails the job once both are stored."""
+    spark = report.sparkSession
+    report.write.parquet(f"{path}/report")
+    stored = spark.read.schema(report.schema).parquet(f"{path}/report")
+    stats = summarize(stored, failed_column)
+    spark.createDataFrame([stats]).coalesce(1).write.parquet(f"{path}/summary")
+    if fail_on_error and not stats["success"]:
         raise ValidationError(f"validation failed: {stats}")
-    return stats
+    return stored
 
 
 SAMPLE_COLUMNS = ("cik", "concept", "period_end_date", "value")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators import analytics, maintenance
-from quarterdeck.plans.warehouse import normalized_facts, quarterly_fact_rows, staged_facts
+from quarterdeck.plans.warehouse import quarterly_fact_rows, staged_facts
 from quarterdeck.sources.tables import read_table
 
 SINCE = dt.date(2020, 1, 1)
@@ -25,7 +25,7 @@ def ttm_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.revenue_growth(revenue_facts(spark, root))
+    return analytics.revenue_growth(quarterly_fact_rows(spark, root))
 
 
 def filing_lag_by_company(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def filing_lag_by_company(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concept_unit_mix(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.concept_unit_mix(normalized_facts(spark, root))
+    return analytics.concept_unit_mix(staged_facts(spark, root))
 
 
 def restatement_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -105,18 +105,26 @@ def keep_selected_concepts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_daily_ingest(spark: SparkSession, root: str, landing: str, run_day: dt.date = RUN_DAY) -> dict[str, str]:
+def run_daily_ingest(
+    spark: SparkSession,
+    root: str,
+    landing: str,
+    run_day: dt.date = RUN_DAY,
+    facts_docs: DataFrame | None = None,
+    subs_docs: DataFrame | None = None,
+) -> dict[str, str]:
     """The daily ingest: resolve the watchlist, flatten the requested companies' landed
     documents and land both raw batches (NDJSON, explicit nulls) under the run day.
 
     Invalid documents are copied to the day's quarantine folder and never stop the run;
     a per-company summary is written beside the batches. Every output folder of the day is
-    replaced, so a rerun of the same day leaves exactly one clean batch.
+    replaced, so a rerun of the same day leaves exactly one clean batch. The documents are the
+    first landings under ``root`` unless given.
     """
     day = run_day.strftime("%Y%m%d")
     companies = _companies(spark, root)
-    facts_docs = read_table(spark, root, "companyfacts_docs")
-    subs_docs = read_table(spark, root, "submissions_docs")
+    facts_docs = facts_docs or read_table(spark, root, "companyfacts_docs")
+    subs_docs = subs_docs or read_table(spark, root, "submissions_docs")
     tagged = documents.tag_documents(facts_docs, documents.FACTS_KIND).unionByName(
         documents.tag_documents(subs_docs, documents.SUBMISSIONS_KIND)
     )

@@ -52,6 +52,18 @@ def append_incremental(spark: SparkSession, raw: DataFrame, table_path: str) ->
     return fact_store.read_fact_table(spark, table_path).filter(F.col("period_end_date") > F.lit(mark))
 
 
+def extend_fact_table(spark: SparkSession, quarterly: DataFrame, table_path: str, mark: dt.date) -> None:
+    """Append the quarterly facts dated after ``mark`` that the stored table lacks.
+
+    Given the mark from before its first attempt, a load that stopped part way can run again:
+    it adds what is missing and rewrites nothing. Only partitions after the mark are compared.
+    """
+    stored = fact_store.read_fact_table(spark, table_path).filter(F.col("period_end_date") > F.lit(mark)).alias("s")
+    new = quarterly.filter(F.col("period_end_date") > F.lit(mark)).alias("q")
+    same = [F.col(f"q.{c}").eqNullSafe(F.col(f"s.{c}")) for c in maintenance.FACT_KEYS]
+    fact_store.write_fact_table(new.join(stored, same, "left_anti"), table_path, mode="append")
+
+
 def append_incremental_facts(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Incremental load into a fact table that starts as the existing financial_facts."""
     path = table_path or new_work_dir(spark, "fct")

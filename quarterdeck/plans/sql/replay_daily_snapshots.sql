@@ -24,16 +24,14 @@ open_versions AS (
 ),
 steps AS (
   SELECT t.*, o.cik IS NOT NULL AS has_open, o.open_filed,
-         row_number() OVER (PARTITION BY t.cik ORDER BY t.step) AS step_no,
-         first_value(t.filed) OVER (PARTITION BY t.cik ORDER BY t.step ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_filed,
          max(t.filed) OVER (PARTITION BY t.cik ORDER BY t.step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
   FROM typed t LEFT JOIN open_versions o ON t.cik = o.cik
 ),
 events AS (
   SELECT * FROM steps
   WHERE CASE
-          WHEN NOT has_open AND step_no = 1 THEN true
-          WHEN (has_open AND open_filed IS NULL) OR (NOT has_open AND first_filed IS NULL) THEN false
+          WHEN filed IS NULL OR (has_open AND open_filed IS NULL) THEN false
+          WHEN NOT has_open AND prior_max IS NULL THEN true
           ELSE coalesce(filed > greatest(coalesce(open_filed, prior_max), coalesce(prior_max, open_filed)), false)
         END
 ),

@@ -5,7 +5,7 @@ open_versions AS (
 opened AS (
   SELECT s.cik, s.company_name, s.filed
   FROM state s LEFT JOIN open_versions o ON s.cik = o.cik
-  WHERE o.cik IS NULL OR (s.filed IS NOT NULL AND o.open_filed IS NOT NULL AND s.filed > o.open_filed)
+  WHERE s.filed IS NOT NULL AND (o.cik IS NULL OR s.filed > o.open_filed)
 )
 SELECT h.cik, h.company_name, h.filed, h.scd_id, h.updated_at, h.valid_from,
        CASE WHEN h.valid_to IS NULL AND e.cik IS NOT NULL THEN e.filed ELSE h.valid_to END AS valid_to

@@ -3,6 +3,8 @@ fact table, dimensions, data tests, validation and layout audits."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,16 +121,21 @@ def check_type(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_type(staged_facts(spark, root), "value", "double", "stg_companyfacts")
 
 
-def validate_fact_table(spark: SparkSession, root: str, fail_on_error: bool = False) -> DataFrame:
-    """Validate every row of the quarterly facts with the suite's three expectations."""
-    report = quality.validate(quarterly_fact_rows(spark, root))
-    if fail_on_error:
-        quality.require_success(report)
-    return report
+def validate_fact_table(
+    spark: SparkSession, root: str, fail_on_error: bool = False, path: str | None = None
+) -> DataFrame:
+    """Validate every row of the quarterly facts with the suite's three expectations.
+
+    The report and its overall outcome are stored under ``path``; with ``fail_on_error`` a
+    failed suite then raises :class:`quality.ValidationError`."""
+    return quality.store_validation(
+        quality.validate(quarterly_fact_rows(spark, root)), path or new_work_dir(spark, "validation"), fail_on_error
+    )
 
 
 def sample_validate_facts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.sample_validate(read_table(spark, root, "financial_facts"))
+    report = quality.sample_validate(read_table(spark, root, "financial_facts"))
+    return quality.store_validation(report, new_work_dir(spark, "validation"), failed_column="n_failed")
 
 
 def run_model_tests(spark: SparkSession, root: str) -> DataFrame:
@@ -159,10 +166,19 @@ def build_marts(spark: SparkSession, root: str, target: str, run_tests: bool = T
     )
 
 
-def build_marts_from(raw_facts: DataFrame, raw_submissions: DataFrame, target: str, run_tests: bool = True) -> dict[str, str]:
+def build_marts_from(
+    raw_facts: DataFrame,
+    raw_submissions: DataFrame,
+    target: str,
+    run_tests: bool = True,
+    store_facts: Callable[[DataFrame], str] | None = None,
+) -> dict[str, str]:
     """Build and store the models under ``target``: the normalized facts (deduplicated once
     and kept, since every later model and test reads them), the partitioned and sorted fact
-    table, and both dimensions; then run the data tests over the stored tables."""
+    table, and both dimensions; then run the data tests over the stored tables.
+
+    ``store_facts`` may store the quarterly facts elsewhere, for example by extending an
+    existing table; it returns that table's path."""
     spark = raw_facts.sparkSession
     stg = models.stage_company_facts(raw_facts)
     subs = models.stage_submissions(raw_submissions)
@@ -170,7 +186,11 @@ def build_marts_from(raw_facts: DataFrame, raw_submissions: DataFrame, target: s
     paths = {name: f"{base}/{name}" for name in (*MART_NAMES, "int_companyfacts_normalized")}
     models.dedupe_facts(stg).write.mode("overwrite").parquet(paths["int_companyfacts_normalized"])
     normalized = read_normalized(spark, paths["int_companyfacts_normalized"])
-    fact_store.write_fact_table(models.quarterly_facts(normalized), paths["fct_financials_quarterly"], mode="overwrite")
+    quarterly = models.quarterly_facts(normalized)
+    if store_facts:
+        paths["fct_financials_quarterly"] = store_facts(quarterly)
+    else:
+        fact_store.write_fact_table(quarterly, paths["fct_financials_quarterly"], mode="overwrite")
     models.dim_company(subs).write.mode("overwrite").parquet(paths["dim_company"])
     models.dim_concept(normalized).write.mode("overwrite").parquet(paths["dim_concept"])
     if run_tests:

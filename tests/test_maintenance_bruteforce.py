@@ -55,7 +55,7 @@ def test_snapshot_company_history_matches_the_rules(spark, data_dir, scale):
         want.append(row)
     for cik, (name, filed) in state.items():
         o = open_by_cik.get(cik)
-        if o is None or (filed is not None and o["filed"] is not None and filed > o["filed"]):
+        if filed is not None and (o is None or (o["filed"] is not None and filed > o["filed"])):
             want.append({"cik": cik, "company_name": name, "filed": filed, "updated_at": filed, "valid_from": filed, "valid_to": None})
 
     def key(r):
@@ -75,7 +75,7 @@ def test_restatement_impact_matches_plain_python(spark, data_dir, scale):
     groups = {}
     for r in models.stage_company_facts(read_table(spark, root, "raw_companyfacts")).collect():
         if r.concept in ("us-gaap:Revenues", "us-gaap:SalesRevenueNet") and r.filed and r.value is not None and r.period_end_date:
-            groups.setdefault((r.cik, r.concept, r.period_end_date), []).append(r)
+            groups.setdefault((r.cik, r.concept, r.unit and r.unit.upper(), r.period_end_date), []).append(r)
     want = Counter()
     for key, rows in groups.items():
         order = sorted(rows, key=lambda r: (r.filed, r.accn or "", r.value))

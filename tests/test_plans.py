@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarterdeck.plans import costs, facts, ingest, maintenance, raw, warehouse
+from quarterdeck.plans import costs, facts, ingest, maintenance, raw, reports, warehouse
 
 LAZY_JOBS = [
     ingest.ticker_directory, ingest.resolve_watchlist, ingest.unknown_watchlist_tickers,
@@ -16,7 +16,8 @@ LAZY_JOBS = [
     warehouse.quarterly_facts, warehouse.dropped_amended_periods, warehouse.restated_facts,
     warehouse.dim_company, warehouse.dim_concept, warehouse.company_state, warehouse.label_concepts,
     warehouse.check_not_null, warehouse.check_unique, warehouse.check_relationship,
-    warehouse.validate_fact_table, warehouse.run_model_tests,
+    warehouse.run_model_tests, reports.document_freshness, reports.document_changes, reports.fact_value_history,
+    reports.income_statements, reports.annual_vs_quarterly_revenue, reports.filed_periods_without_facts,
     facts.revenue_facts, facts.ttm_revenue, facts.latest_ttm_revenue, facts.revenue_growth,
     facts.lookup_facts, facts.count_facts, facts.count_recent_facts, facts.company_fact_coverage,
     facts.facts_with_company_version, facts.preview_facts, facts.filing_lag_by_company,
