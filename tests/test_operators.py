@@ -37,10 +37,10 @@ def _units(*obs):
 
 def test_ticker_directory_pads_and_last_entry_wins(spark):
     d = directory.ticker_directory(
-        _tickers(spark, [("AAPL", 320193), ("MSFT", 789019), ("abc", 1), ("ABC", 2), ("BIG", 12345678901)])
+        _tickers(spark, [("QQZA", 41), ("abc", 1), ("ABC", 2), ("BIG", 12345678901)])
     )
     got = {r.ticker: r.cik for r in d.collect()}
-    assert got == {"AAPL": "0000320193", "MSFT": "0000789019", "ABC": "0000000002", "BIG": "12345678901"}
+    assert got == {"QQZA": "0000000041", "ABC": "0000000002", "BIG": "12345678901"}
 
 
 def test_resolve_watchlist_trims_upper_cases_and_keeps_repeats(spark):
@@ -53,21 +53,33 @@ def test_resolve_watchlist_trims_upper_cases_and_keeps_repeats(spark):
 
 
 def test_flatten_empty_document_gives_no_rows(spark):
-    docs = _docs(spark, {"0000320193": {}})
-    companies = spark.createDataFrame([("AAPL", "0000320193")], "ticker string, cik string")
+    docs = _docs(spark, {"0000000041": {}})
+    companies = spark.createDataFrame([("QQZA", "0000000041")], "ticker string, cik string")
     assert flatten.flatten_company_facts(docs, companies).count() == 0
     summary = flatten.ingest_summary(docs, companies).collect()
     assert [(r.tier, r.n_core, r.n_rows) for r in summary] == [(0, 0, 0)]
 
 
-def test_flatten_one_observation(spark):
-    doc = _facts_doc({"us-gaap": {"Revenues": _units({"end": "2023-12-31", "val": 1000000, "accn": "123456", "fy": 2023, "fp": "FY"})}})
-    docs = _docs(spark, {"0000320193": doc})
-    companies = spark.createDataFrame([("AAPL", "0000320193")], "ticker string, cik string")
-    rows = flatten.flatten_company_facts(docs, companies).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r.cik, r.ticker, r.concept, float(r.val), r.fy, r.form) == ("0000320193", "AAPL", "us-gaap:Revenues", 1000000.0, 2023, None)
+def test_flatten_keeps_every_unit_and_fills_missing_fields_with_null(spark):
+    units = {
+        "USD": [{"end": "2021-06-30", "val": 7.5, "fp": "Q2", "form": "10-Q"}, {"val": 3, "fy": 2020}, {"val": 9}],
+        "EUR": [{"end": "2021-06-30", "accn": "x-1", "filed": "2021-08-02"}],
+    }
+    docs = _docs(spark, {"0000000041": _facts_doc({"us-gaap": {"GrossProfit": {"units": units}}})})
+    companies = spark.createDataFrame([("QQZA", "0000000041"), ("QQZB", "0000000041")], "ticker string, cik string")
+    got = {
+        (r.ticker, r.unit, r.period_end_date, r.val, r.accn, r.fy, r.fp, r.form, r.filed)
+        for r in flatten.flatten_company_facts(docs, companies).collect()
+    }
+    assert got == {
+        row
+        for t in ("QQZA", "QQZB")
+        for row in (
+            (t, "USD", "2021-06-30", "7.5", None, None, "Q2", "10-Q", None),
+            (t, "USD", "2020", "3", None, 2020, None, None, None),
+            (t, "EUR", "2021-06-30", None, "x-1", None, None, None, "2021-08-02"),
+        )
+    }
 
 
 def test_concepts_skip_non_object_namespaces_in_document_order(spark):
