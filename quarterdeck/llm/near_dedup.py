@@ -7,11 +7,13 @@ each of ``BANDS * ROWS`` coordinates. Two texts agree in a coordinate with the p
 their weighted Jaccard similarity. Throwing stops at a time that leaves a few darts for each
 coordinate whatever the text's length, and goes on only for texts that miss some.
 
-Texts with equal signature bands are candidates. Within a band, every text is compared with up
-to ``HUBS`` members: those that share most bands with others, one for each value of a hash. In
+Texts with equal signature bands are candidates. Within a band, every text is first compared with
+up to ``HUBS`` members: those that share most bands with others, one for each value of a hash. In
 small bands these are nearly all members. In a large family of copies they are the texts that
-were edited least, to which a copy is at least as similar as to the rest, so the family costs a
-few comparisons for each text and not one for each pair. Similarities are computed exactly.
+were edited least, to which most copies are similar, so few comparisons join most of the family.
+Members that are still in different classes then meet where they share one of their rarest
+elements. Similar texts always do (see ``possible_pairs``), so no link within a band is lost.
+Similarities are computed exactly.
 
 Equal texts are collapsed first. Null texts and texts without words resemble nothing but equal
 ones. Texts of fewer than five words are one element.
@@ -152,6 +154,46 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(F.col("same") >= SIMILARITY * (F.size("a") + F.size("b") - F.col("same"))).select("u", "v")
 
 
+def undecided(banded: DataFrame, hubs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes, with their ``root``, that share a band with a node of another class while neither
+    is a hub there, so that the two were not compared."""
+    rest = banded.join(hubs, ["band", "node"], "left_anti").join(roots, "node", "left")
+    rest = rest.select("band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return rest.join(mixed, "band").select("node", "root").distinct()
+
+
+def possible_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (``u``, ``v``) of ``nodes`` with different ``root``, among them all similar ones.
+
+    Every set is put in one order, rarest elements first. If the first element that two sets share
+    has ``place`` elements before it in a set of ``n``, they share at most ``n - place``. So similar
+    sets share an element near the start of both, and only those elements are joined. Elements of
+    a single set come first and are counted, not listed.
+    """
+    listed = sets.join(nodes, "node").select(
+        "node", "root", F.size("elements").alias("n"), F.explode("elements").alias("element")
+    )
+    shared = listed.groupBy("element").agg(F.count("*").alias("texts")).where("texts > 1")
+    ranked = listed.join(shared, "element").groupBy("node", "root", "n")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("texts", "element"))).alias("ranked"))
+    alone = F.col("n") - F.size("ranked")
+    near_start = F.greatest(F.lit(0), F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1 - alone).cast("int")
+    starts = ranked.select("node", "root", "n", alone.alias("alone"), F.posexplode(F.slice("ranked", 1, near_start)))
+    starts = starts.select("node", "root", "n", (F.col("alone") + F.col("pos")).alias("place"), "col.element")
+    starts = stored(starts, "rare-elements")
+
+    # The smaller set of a pair has the shared element even nearer to its start.
+    small = starts.where(F.col("n") - F.col("place") >= SIMILARITY * (F.col("n") + F.col("place"))).alias("a")
+    most = F.least(F.expr("a.n - a.place"), F.expr("b.n - b.place"))
+    pairs = small.join(
+        starts.alias("b"),
+        F.expr("a.element = b.element AND a.root <> b.root AND (a.n < b.n OR a.n = b.n AND a.node < b.node)")
+        & (most >= SIMILARITY * (F.expr("a.n + b.n") - most)),
+    )
+    return pairs.select(F.col("a.node").alias("u"), F.col("b.node").alias("v")).distinct()
+
+
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """Rows of ``documents`` whose id and text match a row of ``wanted`` (``id``, ``fingerprint``),
     one for each match, with the other columns of ``wanted``. Texts are shuffled once."""
@@ -187,6 +229,10 @@ def row_classes(documents: DataFrame) -> DataFrame:
     chosen = one_row_each(texts, wanted).select("node", "text")
     sets = stored(_with_python(chosen, lambda t: elements(t).view(np.int64), "elements"), "elements")
     roots = components(similar_pairs(pairs.distinct(), sets))
+    apart = stored(undecided(banded, hubs, roots), "undecided")
+    more = stored(similar_pairs(possible_pairs(apart, sets), sets), "similar")
+    if not more.isEmpty():
+        roots = components(roots.select(F.col("node").alias("u"), F.col("root").alias("v")).unionByName(more))
 
     classes = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
     return stored(signed.select("doc_id", "fingerprint").join(stored(classes, "classes"), "fingerprint"), "row-classes")

@@ -100,6 +100,29 @@ def test_near_copies(spark, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def test_near_copies_in_one_crowded_band(spark, monkeypatch):
+    """Every link counts, also between texts that are central nowhere."""
+    monkeypatch.setattr(near_dedup, "bands", lambda text: [1])
+    rng, template, texts = random.Random(5), prose(150, 52).split(), []
+
+    def edited(words, edits):
+        return [f"new{rng.random()}" if i in edits else w for i, w in enumerate(words)]
+
+    for family in range(30):
+        first = edited(template, rng.sample(range(150), 9))
+        texts += [first, edited(first, rng.sample(range(150), family % 6 + 1))[: 150 - family % 4 * 6]]
+    sets = [set(near_dedup.elements(" ".join(t)).tolist()) for t in texts]
+    want = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                want = [want[j] if c == want[i] else c for c in want]
+    assert 30 < len(set(want)) < 50
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(frame).collect()}
+    assert [got[i] for i in range(len(texts))] == [want.index(c) for c in want]
+
+
 def test_benchmark_leaks_survive_small_edits(spark, docs, none):
     item = prose(30, 60)
     leaked = item[:70].upper() + "x" + item[71:]
