@@ -28,6 +28,8 @@ WINDOW, EDITS, Q = 60, 3, 10
 PASS_CHARACTERS = 1_000_000
 GROUP_CHARACTERS = 100_000
 TABLE_BITS = 21
+#: Windows aligned side by side.
+ALIGNED_ROWS = 10_000
 BASE = 0x9E3779B97F4A7C15
 LEAK_SCHEMA = "doc_id long, item_id long, start long, end long"
 
@@ -129,48 +131,97 @@ class PassageIndex:
         i, j = inside[near], last[near]
         return np.stack([item[i], band[i] * width[i], place[i], place[j], at[i]])
 
-    def aligned(self, codes: np.ndarray, item: int, diagonal: int, first: int, last: int) -> tuple[int, int] | None:
-        """Align every window of the item that holds the given q-grams, all windows side by side.
-        Returns the matched range of ``codes`` for the first window within its edit budget."""
+    def starts(self, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place on the line where a window can start that holds a region's q-grams."""
+        item, _, one, other, _ = regions
+        size = self.windows[item]
+        low = np.maximum(self.begins[item], np.maximum(one, other) + Q - size)
+        return low, np.minimum(np.minimum(one, other), self.begins[item] + self.sizes[item] - size)
+
+    def aligned(self, codes: np.ndarray, item: int, diagonals: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Align windows as long as the item's, each near its diagonal, all side by side. Rows of the
+        result are the number of a window within its edit budget and the matched range of ``codes``."""
         size, edits = int(self.windows[item]), int(self.edits[item])
-        begin, end = int(self.begins[item]), int(self.begins[item] + self.sizes[item])
-        first, last = min(first, last), max(first, last)
-        starts = np.arange(max(begin, last + Q - size), min(first, end - size) + 1)
-        if not len(starts):
-            return None
         half = 2 * max(edits, 1)
         steps = np.arange(-half, half + 1)
-        cost = np.zeros((len(starts), len(steps)), np.int64)
-        centre = starts[:, None] + diagonal + max(edits, 1) + steps
+        # A cell holds edits * unit + the step at which its alignment began.
+        unit = len(steps)
+        cost = np.tile(np.arange(unit), (len(starts), 1))
+        centre = (starts + diagonals + max(edits, 1))[:, None] + steps
         for i in range(size):
             spot = centre + i
             there = codes[np.clip(spot, 0, len(codes) - 1)]
             outside = (spot < 0) | (spot >= len(codes))
-            match = cost + ((there != self.line[starts + i][:, None]) | outside)
-            match[:, :-1] = np.minimum(match[:, :-1], cost[:, 1:] + 1)
-            cost = np.minimum.accumulate(match - steps, axis=1) + steps
+            match = cost + unit * ((there != self.line[starts + i][:, None]) | outside)
+            match[:, :-1] = np.minimum(match[:, :-1], cost[:, 1:] + unit)
+            cost = np.minimum.accumulate(match - unit * steps, axis=1) + unit * steps
         best = cost.min(axis=1)
-        if best.min() > edits:
-            return None
-        window = int(best.argmin())
-        low = int(starts[window]) + diagonal + max(edits, 1)
-        return max(0, low), min(len(codes), low + size + int(steps[cost[window].argmin()]))
-
-    def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """(index of the text, item, start, end) of one leaked region per text and item."""
+        fits = np.flatnonzero(best // unit <= edits)
+        low = centre[fits, best[fits] % unit]
+        high = centre[fits, cost[fits].argmin(axis=1)] + size
+        return np.stack([fits, np.maximum(low, 0), np.minimum(high, len(codes))])
+
+    def located(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' first positions when joined, their folded codes with positions, and the regions
+        to verify with the index of the text that holds each."""
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         codes, at = folded("\0".join(texts))
-        found = set()
         regions = self.regions(codes)
-        owners = np.searchsorted(begins, at[regions[4]], "right") - 1
-        for text, item, diagonal, first, last in zip(owners.tolist(), *regions[:4].tolist()):
-            if (text, item) in found:
-                continue
-            match = self.aligned(codes, item, diagonal, first, last)
-            if match:
-                found.add((text, item))
-                start, end = at[match[0]], at[match[1] - 1] + 1
-                yield text, item, max(0, int(start - begins[text])), min(len(texts[text]), int(end - begins[text]))
+        return begins, codes, at, regions, np.searchsorted(begins, at[regions[4]], "right") - 1
+
+    def leaking(self, texts: list[str]) -> set[int]:
+        """Indexes of the texts that hold a leak. A text is left at its first match."""
+        _, codes, _, regions, owners = self.located(texts)
+        found = set()
+        for text, item, diagonal, low, high in zip(owners.tolist(), *regions[:2].tolist(), *self.starts(regions)):
+            if text not in found and low <= high:
+                starts = np.arange(low, high + 1)
+                if self.aligned(codes, item, np.full(len(starts), diagonal), starts).size:
+                    found.add(text)
+        return found
+
+    def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """(index of the text, item, start, end) of every leaked span: matches of one item that overlap
+        are one span."""
+        begins, codes, at, regions, text = self.located(texts)
+        low, high = self.starts(regions)
+        item, diagonal = regions[:2]
+        rank = np.lexsort((low, diagonal, item, text))
+        rank = rank[(low <= high)[rank]]
+        if not len(rank):
+            return
+        text, item, diagonal, low, high = (x[rank] for x in (text, item, diagonal, low, high))
+        # Regions of one diagonal share most windows; each window is aligned once.
+        low = np.maximum(low, reached_before(high + 1, text, item, diagonal))
+        many = np.maximum(high - low + 1, 0)
+        region = np.repeat(np.arange(len(many)), many)
+        starts = np.arange(len(region)) - np.repeat(np.cumsum(many) - many, many) + low[region]
+        matches = []
+        for size in np.unique(self.windows[item]):
+            rows = np.flatnonzero(self.windows[item[region]] == size)
+            for some in np.split(rows, range(ALIGNED_ROWS, len(rows), ALIGNED_ROWS)):
+                if len(some):
+                    fits, start, end = self.aligned(codes, item[region[some[0]]], diagonal[region[some]], starts[some])
+                    owner = region[some[fits]]
+                    matches.append(np.stack([text[owner], item[owner], at[start], at[end - 1] + 1]))
+        text, item, start, end = np.concatenate(matches, axis=1)
+        start, end = np.maximum(start, begins[text]), np.minimum(end, begins[text + 1] - 1)
+        rank = np.lexsort((start, item, text))
+        text, item, start, end = (x[rank] for x in (text, item, start, end))
+        first = np.flatnonzero(start >= reached_before(end, text, item))
+        if len(first):
+            spans = text[first], item[first], start[first] - begins[text[first]], np.maximum.reduceat(end, first) - begins[text[first]]
+            yield from zip(*(x.tolist() for x in spans))
+
+
+def reached_before(ends: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """The greatest of the preceding ``ends`` with equal keys, or 0. Rows are sorted by the keys."""
+    if not len(ends):
+        return ends
+    new = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    shift = np.concatenate([[0], np.cumsum(new)]) * (int(ends.max()) + 1)
+    reached = np.maximum.accumulate(ends + shift) - shift
+    return np.concatenate([[0], np.where(new, 0, reached[:-1])])
 
 
 @lru_cache(maxsize=2)
@@ -206,8 +257,8 @@ def benchmark_passes(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ..
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and leaked benchmark item: ``doc_id``, ``item_id`` and the code points
-    ``start`` to ``end`` (exclusive) of one leaked region. Repeated rows are searched one by one."""
+    """One row per leaked span of a document: ``doc_id``, ``item_id`` and the code points ``start`` to
+    ``end`` (exclusive). An item held twice gives two. Repeated rows are searched one by one."""
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.translate(text_or_empty(), "\0", " ").alias("text")
     )
@@ -240,7 +291,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 texts = [(t or "").replace("\0", " ") for t in batch.column("text").to_pylist()]
                 kept = np.ones(len(texts), bool)
                 for begin, group in batches_of_texts(texts):
-                    kept[[begin + t for t, *_ in index.leaks(group)]] = False
+                    kept[[begin + t for t in index.leaking(group)]] = False
                 yield batch.filter(pa.array(kept))
 
         clean = clean.mapInArrow(keep, documents.schema)

@@ -135,6 +135,18 @@ def test_benchmark_leaks_survive_small_edits(spark, docs, none):
     assert decontaminate.without_leaks(docs, benchmark).count() == len(DOCUMENTS)
 
 
+def test_benchmark_leaks_are_whole_spans(spark):
+    item, other = prose(40, 64), prose(40, 65)
+    edited = item[:100] + "#" + item[101:]
+    texts = [f"{prose(20, 66)} {item} {prose(30, 67)} {edited} {other}", prose(9, 68), item, f"{other[50:150]}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, other)], "item_id long, text string")
+    spans = [(0, 1, texts[0].index(item), len(item)), (0, 1, texts[0].index(edited), len(item))]
+    spans += [(0, 2, texts[0].index(other), len(other)), (2, 1, 0, len(item)), (3, 2, 0, 100)]
+    got = decontaminate.find_leaks(frame, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end - r.start) for r in got) == spans
+
+
 def test_quality_on_held_out_rows(spark, none):
     rows, labels = [], []
     for i in range(600):
