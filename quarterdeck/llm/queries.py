@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quarterdeck.llm import (
     decontaminate,
     exact_dedup,
+    language_model,
     mixing,
     near_dedup,
     personal_data,
+    phrases,
     quality,
     secrets,
     sharding,
@@ -23,6 +25,8 @@ from quarterdeck.llm.common import read_documents, text_or_empty
 from quarterdeck.sources.workspace import new_work_dir
 
 CONTEXT_TOKENS = 2048
+#: One document in seven is kept from the language model, to judge it on.
+HELD_OUT, OF = 2, 7
 
 
 def tokenizer_file(name: str) -> str:
@@ -114,3 +118,16 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("base", 256).alias("base_sha256"),
         F.concat_ws(",", *filled).alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a language model that learns from six sevenths of
+    them, beside that of a plain word count."""
+    documents = read_documents(spark, root, "doc_id", "text")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return language_model.text_scores(documents, F.crc32(name) % OF == HELD_OUT)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two to four words that stick together most, for every language."""
+    return phrases.collocations(read_documents(spark, root, "text", "lang"))
