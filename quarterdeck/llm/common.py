@@ -26,6 +26,13 @@ def read_documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select(*columns)
 
 
+def hashed_share(wanted: int, rows: int, *columns: str) -> Column:
+    """True for ``wanted`` of ``rows`` distinct rows or a few more, chosen by a hash, so that a bounded
+    sample is cut where the rows lie. Equal rows are chosen together."""
+    share = min(1.0, (wanted + 5 * wanted**0.5) / max(1, rows))
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) < int(share * (1 << 40))
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -14,7 +14,6 @@ have no words. Documents without words take no part in the mix and are reported
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,8 @@ from quarterdeck.llm.common import running_start, stored, text_or_empty
 WORD = r"[^ \t-\r]+"
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
-STREAM_BUCKETS = 2048
+#: Words of a source that one task lays out as a stream, about.
+STREAM_WORDS = 4_000_000
 SWAP_ROUNDS = 24
 
 
@@ -115,52 +115,60 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)), index.cast("long"), swap)
 
 
-def _source_at(position: Column, bounds: list[int]) -> Column:
-    """Index of the range, given by its ascending upper bounds, that holds a position."""
-    ends = F.array(*[F.lit(int(b)).cast("long") for b in bounds])
-    return F.size(F.filter(ends, lambda b: b <= position))
+def in_range(rows: DataFrame, position: str, ranges: DataFrame, total: int, count: int) -> DataFrame:
+    """Join every row to the one range (``begin`` to ``end``, exclusive) that holds its position.
+
+    The line of positions is cut into cells, about four for each of ``count`` ranges. A range is
+    listed in every cell that it meets, so the join compares few ranges for each row.
+    """
+    width = max(1, total // (4 * count))
+    cells = F.sequence(F.floor(F.col("begin") / width), F.floor((F.col("end") - 1) / width))
+    listed = ranges.where("begin < end").withColumn("_cell", F.explode(cells))
+    placed = rows.withColumn("_cell", F.floor(F.col(position) / width)).join(listed, "_cell")
+    return placed.where((F.col(position) >= F.col("begin")) & (F.col(position) < F.col("end"))).drop("_cell")
+
+
+def _sum_before(column: Column) -> Column:
+    """Sum over the sources before this one; a table of sources has one row for each."""
+    return F.coalesce(F.sum(column).over(Window.orderBy("sid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def drawn_slots(passes: DataFrame, mix: Mix) -> DataFrame:
     """The slots of the mix: ``shard``, ``slot``, ``sid``, ``ordinal`` (the slot's number within
-    its source). The driver only sees one quota and one drawn count per source."""
+    its source)."""
     spark = passes.sparkSession
-    quotas = [int(r.quota) for r in passes.select("sid", "quota").orderBy("sid").collect()]
-    total = sum(quotas)
+    total, sources = passes.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count("*")).first()
     if not total:
         return spark.createDataFrame([], "shard long, slot long, sid int, ordinal long")
-    bounds = list(accumulate(quotas))
+    begin = _sum_before(F.col("quota"))
+    quotas = passes.select("sid", begin.alias("begin"), (begin + F.col("quota")).alias("end"))
     number = F.col("id")
     draws = spark.range(total).select(
-        F.floor(number / mix.shard_slots).alias("shard"),
-        (number % mix.shard_slots).alias("slot"),
-        _source_at(F.pmod(F.xxhash64(F.lit(mix.seed), number), F.lit(total)), bounds).alias("drawn"),
+        F.floor(number / mix.shard_slots).alias("shard"), (number % mix.shard_slots).alias("slot"),
+        F.pmod(F.xxhash64(F.lit(mix.seed), number), F.lit(total)).alias("position"),
     )
-    per_shard = draws.groupBy("shard", "drawn").count()
+    draws = in_range(draws, "position", quotas, total, sources).select("shard", "slot", F.col("sid").alias("drawn"))
+    per_shard = stored(draws.groupBy("shard", "drawn").count(), "shard-draws")
     before = Window.partitionBy("drawn").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_shard.withColumn("shift", F.coalesce(F.sum("count").over(before), F.lit(0)))
     inside = Window.partitionBy("shard", "drawn").orderBy("slot")
     placed = draws.withColumn("rank", F.row_number().over(inside) - 1).join(shifts, ["shard", "drawn"])
-    placed = placed.withColumn("ordinal", F.col("shift") + F.col("rank"))
 
-    counts = {r.drawn: r.n for r in per_shard.groupBy("drawn").agg(F.sum("count").alias("n")).collect()}
-    drawn = [counts.get(i, 0) for i in range(len(quotas))]
-    over = list(accumulate((max(0, got - quota) for quota, got in zip(quotas, drawn)), initial=0))
-    lacks = list(accumulate(max(0, quota - got) for quota, got in zip(quotas, drawn)))
-
-    def per_source(values: list[int], sid: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(int(v)).cast("long") for v in values]), (sid + 1).cast("int"))
-
-    excess = F.col("ordinal") - per_source(quotas, F.col("drawn"))
-    handed = placed.withColumn("spare", F.when(excess >= 0, per_source(over, F.col("drawn")) + excess))
-    handed = handed.withColumn(
-        "sid", F.when(F.col("spare").isNull(), F.col("drawn")).otherwise(_source_at(F.col("spare"), lacks))
-    )
-    first_spare = [end - max(0, q - g) for end, q, g in zip(lacks, quotas, drawn)]
-    ordinal = F.when(F.col("spare").isNull(), F.col("ordinal")).otherwise(
-        per_source(drawn, F.col("sid")) + F.col("spare") - per_source(first_spare, F.col("sid"))
+    # Draws above a source's quota are numbered through and handed to the sources that lack some.
+    drawn = per_shard.groupBy(F.col("drawn").alias("sid")).agg(F.sum("count").alias("got"))
+    balance = passes.select("sid", "quota").join(drawn, "sid", "left").withColumn("got", F.coalesce("got", F.lit(0)))
+    spare, lack = (F.greatest(F.lit(0), F.col(a) - F.col(b)) for a, b in (("got", "quota"), ("quota", "got")))
+    balance = stored(
+        balance.select("sid", "quota", "got", _sum_before(spare).alias("first_spare"),
+                       _sum_before(lack).alias("begin"), (_sum_before(lack) + lack).alias("end")),
+        "source-draws",
     )
-    return handed.select("shard", "slot", "sid", ordinal.alias("ordinal"))
+    numbered = placed.select("shard", "slot", F.col("drawn").alias("sid"), (F.col("shift") + F.col("rank")).alias("ordinal"))
+    numbered = numbered.join(balance.select("sid", "quota", "first_spare"), "sid")
+    kept = numbered.where("ordinal < quota").select("shard", "slot", "sid", "ordinal")
+    over = numbered.where("ordinal >= quota").select("shard", "slot", F.expr("first_spare + ordinal - quota").alias("spare"))
+    handed = in_range(over, "spare", balance.select("sid", "got", "begin", "end"), total, sources)
+    return kept.unionByName(handed.select("shard", "slot", "sid", F.expr("got + spare - begin").alias("ordinal")))
 
 
 def slot_blocks(slots: DataFrame, passes: DataFrame, mix: Mix) -> DataFrame:
@@ -202,7 +210,7 @@ def document_pieces(rows: DataFrame, mix: Mix, words: Column | None = None) -> D
     ``text_hash`` next to ``doc_id``.
     """
     placed = running_start(
-        rows.where("size > 0"), "sid", ["doc_id", "text_hash"], "size", F.lit(STREAM_BUCKETS), "start"
+        rows.where("size > 0"), "sid", ["doc_id", "text_hash"], "size", F.floor(F.col("source_size") / STREAM_WORDS) + 1, "start"
     )
     size, start, end = mix.block_words, F.col("start"), F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(start / size), F.floor((end - 1) / size))

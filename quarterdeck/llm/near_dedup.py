@@ -57,7 +57,7 @@ class WordHashes(dict):
     """64-bit hashes of words, equal in all processes, computed when a word is first seen."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.clear()
         value = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little")
         return value

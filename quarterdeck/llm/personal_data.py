@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.common import text_or_empty
+from quarterdeck.llm.common import hashed_share, text_or_empty
 from quarterdeck.llm.tagger import Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone")
@@ -87,7 +87,7 @@ def loosened(kind: str, value: str) -> str:
 
 
 def snippets(documents: DataFrame, bound: int = SNIPPETS) -> list[tuple[str, str, int, int]]:
-    """At most ``bound`` snippets of text around labelled spans and ``bound`` without any, chosen
+    """About ``bound`` distinct snippets of text around labelled spans and as many without any, chosen
     by hash: (text, kind or "", start, end)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +104,13 @@ def snippets(documents: DataFrame, bound: int = SNIPPETS) -> list[tuple[str, str
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["text", "kind", "a", "b"])
 
     found = documents.select(text_or_empty().alias("text")).mapInArrow(cut, "text string, kind string, a int, b int")
-    found = found.withColumn("rank", F.xxhash64("text", "kind"))
-    halves = [found.where(side).orderBy("rank", "text", "a").limit(bound) for side in ("kind <> ''", "kind = ''")]
-    return [(r.text, r.kind, r.a, r.b) for half in halves for r in half.collect()]
+    labelled = F.col("kind") != ""
+    sizes = dict(found.groupBy(labelled).agg(F.approx_count_distinct(F.xxhash64("text", "kind"))).collect())
+    share = F.lit(False)
+    for side, rows in sizes.items():
+        share = share | ((labelled == side) & hashed_share(bound, rows, "text", "kind"))
+    rows = found.where(share).distinct().orderBy(~labelled, F.xxhash64("text", "kind"), "text", "a", "b")
+    return [(r.text, r.kind, r.a, r.b) for r in rows.select("text", "kind", "a", "b").collect()]
 
 
 def train_tagger(samples: list[tuple[str, str, int, int]]) -> Tagger | None:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.common import stored, text_or_empty
+from quarterdeck.llm.common import hashed_share, stored, text_or_empty
 
 #: Documents that the scorer is fitted on, annotated ones first.
 TRAINING_DOCUMENTS = 10_000
@@ -33,6 +33,8 @@ FEATURE_BITS = 18
 #: odds) in bad documents. Only evidence against a document counts, so long texts gain nothing.
 LEAST_DOCUMENTS, LEAST_LOG_ODDS = 8, 1.0
 PASSES, STEP = 100, 0.1
+#: Words whose weights a task remembers.
+KNOWN_WORDS = 150_000
 
 #: Votes of heuristics, and of annotators, who tell junk from toxic documents.
 KEEP, REJECT, ABSTAIN = 0, 1, 2
@@ -149,7 +151,7 @@ class Scorer:
 
     def score(self, text: str) -> float:
         words = set(text.split())
-        if len(self.words) > 500_000:
+        if len(self.words) > KNOWN_WORDS:
             self.words.clear()
         known = self.words
         for word in words.difference(known):
@@ -217,9 +219,12 @@ def train(documents: DataFrame, labels: DataFrame) -> Scorer:
     bad = estimate([p.votes for p in patterns], np.array([p["count"] for p in patterns], float))
     chances = dict(zip([p.votes for p in patterns], bad))
 
-    chosen = votes.where("doc_id IS NOT NULL").orderBy(
-        F.col("votes").startswith(str(UNREAD)), F.xxhash64("doc_id"), "doc_id"
-    )
+    unread = F.col("votes").startswith(str(UNREAD))
+    read = sum(p["count"] for p in patterns if not p.votes.startswith(str(UNREAD)))
+    others = sum(p["count"] for p in patterns) - read
+    room = max(0, TRAINING_DOCUMENTS - read)
+    wanted = F.when(unread, hashed_share(room, others, "doc_id")).otherwise(hashed_share(TRAINING_DOCUMENTS, read, "doc_id"))
+    chosen = votes.where(F.col("doc_id").isNotNull() & wanted).orderBy(unread, F.xxhash64("doc_id"), "doc_id")
     chosen = stored(chosen.limit(TRAINING_DOCUMENTS).dropDuplicates(["doc_id"]), "training-documents")
     texts = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text")
     coded = _per_text(texts, lambda t: features(t).tobytes(), pa.binary(), "features", "binary")
@@ -236,11 +241,11 @@ def scored(documents: DataFrame, scorer: Scorer) -> DataFrame:
 
 
 def accepted(documents: DataFrame, scorer: Scorer) -> DataFrame:
-    """The rows of ``documents`` that the scorer does not reject, with all columns."""
+    """The rows of ``documents`` that the scorer does not reject, with all columns. Only texts go to
+    Python, and only scores come back."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = (t or "" for t in batch.column("text").to_pylist())
-            yield batch.filter(pa.array([scorer.score(t) <= 0 for t in texts], pa.bool_()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(map(scorer.score, texts.to_pylist()), pa.float64())
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(score(text_or_empty()) <= 0)

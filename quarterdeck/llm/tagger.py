@@ -1,7 +1,7 @@
 """A character tagger in numpy: two LSTMs, one from each end, below a CRF over tags.
 
-Texts are tagged in windows that overlap. Every character takes its tag from the window that has
-it farthest from an edge, so tags join up across windows and spans may cross their borders.
+Texts are tagged in windows that overlap. Neighbouring windows are joined at a character on which
+both agree, so spans may cross their borders and none is cut by the change of windows.
 """
 
 from __future__ import annotations
@@ -184,16 +184,20 @@ class Tagger:
         starts, ends = np.repeat(begins, many) + inside * stride, np.repeat(begins + sizes, many)
         last = inside == np.repeat(many, many) - 1
         order = np.argsort(np.minimum(ends - starts, WINDOW), kind="stable")
-        out = np.zeros(len(line), np.uint8)
+        decoded = np.zeros((len(order), WINDOW), np.uint8)
         for i in range(0, len(order), BATCH_WINDOWS):
             rows = order[i : i + BATCH_WINDOWS]
-            start, end = starts[rows], ends[rows]
-            width = int(min(WINDOW, (end - start).max()))
-            spots = start + np.arange(width)[:, None]
-            x = np.where(spots < end, line[spots], 0)
-            tags = self.decode(x)
-            low = np.where(inside[rows] > 0, start + OVERLAP // 2, start)
-            high = np.where(last[rows], end, start + WINDOW - OVERLAP // 2)
-            own = (spots >= low) & (spots < high)
-            out[spots[own]] = tags[own]
+            width = int(min(WINDOW, (ends - starts)[rows].max()))
+            spots = starts[rows] + np.arange(width)[:, None]
+            decoded[rows, :width] = self.decode(np.where(spots < ends[rows], line[spots], 0)).T
+        # Two windows join where their tags agree, as near to the middle of the overlap as possible.
+        later = np.flatnonzero(inside > 0)
+        agree = decoded[later - 1, stride:] == decoded[later, :OVERLAP]
+        joint = np.argmin(np.abs(np.arange(OVERLAP) - OVERLAP // 2) + OVERLAP * ~agree, axis=1)
+        low, high = np.zeros(len(order), np.int64), np.minimum(ends - starts, WINDOW)
+        low[later], high[later - 1] = joint, stride + joint
+        place = np.arange(WINDOW)
+        own = (place >= low[:, None]) & (place < high[:, None])
+        out = np.zeros(len(line), np.uint8)
+        out[(starts[:, None] + place)[own]] = decoded[own]
         return out[: len(line) - WINDOW]
