@@ -93,3 +93,26 @@ def latest_valid_documents(docs: DataFrame, ciks: DataFrame | None = None) -> Da
         .filter(F.col("file_path").isNotNull())
     )
     return tagged.join(chosen, ["cik", "file_path"], "left_semi")
+
+
+def newest_valid(docs: DataFrame, checked: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """The bodies of each company's valid document landed last: cik, ``per``, file_path, landed_at, body.
+
+    ``checked`` tells which documents are valid (see :func:`read_landed_documents`), so bodies are not
+    parsed for the choice. With ``per``, columns of ``checked`` such as the landing day, one document
+    is chosen for each of their values. The choice is an aggregate over narrow rows.
+    """
+    newest = checked.filter(F.col("valid") & F.col("cik").isNotNull()).groupBy("cik", *per).agg(
+        F.max(F.struct("landed_at", "file_path")).alias("newest")
+    )
+    chosen = newest.select("cik", *per, "newest.file_path", "newest.landed_at")
+    return docs.select("file_path", "landed_at", "body").join(chosen, ["file_path", "landed_at"]).select(
+        "cik", *per, "file_path", "landed_at", "body"
+    )
+
+
+def copy_to_quarantine(docs: DataFrame, checked: DataFrame, path: str) -> None:
+    """Copy the documents that ``checked`` finds unusable, bodies and reasons included, to a folder."""
+    bad = bad_documents(checked).select("file_path", "landed_at", "kind", "cik", "reason")
+    rows = docs.join(bad, ["file_path", "landed_at"]).select("file_path", "kind", "cik", "reason", "landed_at", "body")
+    rows.write.mode("overwrite").parquet(path)

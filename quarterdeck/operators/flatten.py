@@ -64,12 +64,22 @@ def _observation_columns(cik: str = "cik", ticker: str = "ticker") -> list[Colum
 def selected_observations(docs: DataFrame, companies: DataFrame | None = None) -> DataFrame:
     """cik, concept, unit, obs_index, obs, period_end_date for the chosen concepts of each
     company's latest valid document, keeping only observations with a period end."""
-    cat = concept_catalog(docs, keep_bodies=True, ciks=companies)
-    chosen = cat.select(
-        "cik",
-        F.explode(F.filter("facts", lambda f: F.array_contains(F.col("selected"), f["concept"]))).alias("fact"),
-    ).select("cik", F.col("fact.concept").alias("concept"), F.col("fact.body").alias("body"))
-    obs = explode_observations(chosen, ["cik"])
+    return observations(with_chosen_facts(concept_catalog(docs, keep_bodies=True, ciks=companies)))
+
+
+def with_chosen_facts(catalog: DataFrame) -> DataFrame:
+    """A concept catalog whose ``facts`` are only those of the chosen concepts."""
+    return catalog.withColumn(
+        "facts", F.filter("facts", lambda f: F.array_contains(F.col("selected"), f["concept"]))
+    )
+
+
+def observations(catalog: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Observations with a period end of every fact in a catalog, by company and ``per``."""
+    chosen = catalog.select("cik", *per, F.explode("facts").alias("fact")).select(
+        "cik", *per, F.col("fact.concept").alias("concept"), F.col("fact.body").alias("body")
+    )
+    obs = explode_observations(chosen, ["cik", *per])
     return obs.withColumn("period_end_date", period_end(F.col("obs"))).filter(
         F.col("period_end_date").isNotNull()
     )
@@ -82,9 +92,13 @@ def flatten_company_facts(docs: DataFrame, companies: DataFrame) -> DataFrame:
     rows once per ticker. The pair list is small and joins by broadcast after adaptive
     sizing; each document is exploded inside its own task.
     """
-    obs = selected_observations(docs, companies)
+    return fact_rows(selected_observations(docs, companies), companies)
+
+
+def fact_rows(obs: DataFrame, companies: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Raw fact rows of observations, once per ticker of their company, with ``per`` behind."""
     joined = obs.join(companies.select("cik", "ticker"), "cik", "inner")
-    return joined.select(*_observation_columns()).select(*RAW_FACT_COLUMNS)
+    return joined.select(*_observation_columns(), *per).select(*RAW_FACT_COLUMNS, *per)
 
 
 def resolve_period_end(docs: DataFrame) -> DataFrame:
@@ -122,7 +136,12 @@ def ingest_summary(docs: DataFrame, companies: DataFrame) -> DataFrame:
     """Per requested (ticker, cik): tier used (0 when nothing usable), core concepts found,
     rows produced. Each document is summarised inside its own row (one parse, no explode);
     the per-company results then meet the small pair list."""
-    cat = concept_catalog(docs, keep_bodies=True, ciks=companies).select(
+    return summarize_catalog(concept_catalog(docs, keep_bodies=True, ciks=companies), companies)
+
+
+def summarize_catalog(catalog: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ingest summary of a concept catalog that holds the facts' bodies."""
+    cat = catalog.select(
         "cik",
         "tier",
         F.when(F.col("tier") > 0, F.size("core")).otherwise(0).alias("n_core"),
@@ -153,14 +172,22 @@ def flatten_submissions(docs: DataFrame, companies: DataFrame, name_key: str = "
     schema = SUBMISSIONS_DOCUMENT if name_key == "companyName" else SUBMISSIONS_DOCUMENT.replace(
         "companyName", name_key
     )
-    valid = latest_valid_documents(docs, companies)
+    return filing_rows(latest_valid_documents(docs, companies), companies, schema, name_key)
+
+
+def filing_rows(
+    valid: DataFrame, companies: DataFrame, schema: str = SUBMISSIONS_DOCUMENT, name_key: str = "companyName",
+    per: tuple[str, ...] = (),
+) -> DataFrame:
+    """Raw filing rows of chosen documents, once per ticker of their company, with ``per`` behind."""
     doc = valid.join(companies.select("cik", "ticker"), "cik", "inner").select(
-        "cik", "ticker", F.from_json("body", schema).alias("doc")
+        "cik", "ticker", *per, F.from_json("body", schema).alias("doc")
     )
     recent = F.col("doc.filings.recent")
     rows = doc.select(
         "cik",
         "ticker",
+        *per,
         F.coalesce(F.col("doc")[name_key], F.lit("")).alias("company_name"),
         recent.alias("recent"),
         F.posexplode(recent["accessionNumber"]).alias("pos", "accession_no"),
@@ -173,4 +200,5 @@ def flatten_submissions(docs: DataFrame, companies: DataFrame, name_key: str = "
         F.get(F.col("recent.form"), F.col("pos")).alias("form"),
         F.get(F.col("recent.filingDate"), F.col("pos")).alias("filed"),
         F.get(F.col("recent.reportDate"), F.col("pos")).alias("report_period"),
+        *per,
     )

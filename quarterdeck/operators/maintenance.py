@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import is_quarterly
+from quarterdeck.functions.columns import is_quarterly, unit_rank
 from quarterdeck.operators.models import DEDUPE_KEYS, preference_key
 from quarterdeck.schemas import FACT_COLUMNS, HISTORY_COLUMNS
 
@@ -93,6 +93,25 @@ def incremental_missed_rows(candidates: DataFrame, existing: DataFrame) -> DataF
     )
 
 
+def late_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates that a stored fact table lacks, or that win against its row by the rule of
+    deduplication: a better unit, or an equally good one and a later filing."""
+    keys = list(FACT_KEYS)
+    old = stored.select(*keys, unit_rank("unit").alias("_rank"), F.col("filed").alias("_filed"))
+    rank = unit_rank("unit")
+    later = F.col("filed").isNotNull() & (F.col("_filed").isNull() | (F.col("filed") > F.col("_filed")))
+    wins = F.col("_rank").isNull() | (rank < F.col("_rank")) | ((rank == F.col("_rank")) & later)
+    dated = candidates.filter(F.col("period_end_date").isNotNull())
+    return dated.join(old, keys, "left").filter(wins).select(*FACT_COLUMNS)
+
+
+def merged_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new content of every period that ``changes`` touch: the changes and the rows that stay."""
+    touched = stored.join(changes.select("period_end_date").distinct(), "period_end_date", "left_semi")
+    stay = touched.join(changes.select(*FACT_KEYS), list(FACT_KEYS), "left_anti")
+    return stay.select(*FACT_COLUMNS).unionByName(changes)
+
+
 def facts_with_company_version(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Each fact with the company name of the history version valid on its filing date.
 

@@ -56,6 +56,12 @@ def stage_submissions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def first_landings(raw: DataFrame) -> DataFrame:
+    """Every distinct raw row once, under the first day it landed. Copies combine map-side."""
+    columns = [c for c in raw.columns if c != "batch_date"]
+    return raw.groupBy(*columns).agg(F.min("batch_date").alias("batch_date")).select(*raw.columns)
+
+
 def raw_row_problems(raw: DataFrame) -> DataFrame:
     """Raw fact rows whose dates or value cannot be typed, with one flag per problem."""
     flagged = raw.select(

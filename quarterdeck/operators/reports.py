@@ -141,3 +141,104 @@ def annual_vs_quarterly_revenue(staged: DataFrame) -> DataFrame:
         *series, "period_end_date", "n_quarters", "quarterly_value", F.col("value").alias("annual_value"),
         F.when(F.col("n_quarters") == 4, close).alias("adds_up"),
     )
+
+
+def daily_fact_changes(staged_by_day: DataFrame) -> DataFrame:
+    """For every landing day, the facts that are new or whose latest filed value changed.
+
+    A fact's value after a day is a running maximum, by filing date, over the best row of each day.
+    Rows combine map-side per fact and day, so reloads cost nothing in the windows.
+    """
+    fact = ["cik", "concept", "unit", "period_end_date"]
+    known = staged_by_day.filter(F.col("period_end_date").isNotNull() & F.col("value").isNotNull())
+    best = known.groupBy("batch_date", *fact).agg(F.max(F.struct("filed", "value")).alias("best"))
+    days = Window.partitionBy(*fact).orderBy("batch_date")
+    after = best.withColumn("value", F.max("best").over(days)["value"])
+    with_old = after.withColumn("old_value", F.lag("value").over(days))
+    changed = ~F.col("value").eqNullSafe(F.col("old_value"))
+    return with_old.filter(changed).select("batch_date", *fact, "value", "old_value")
+
+
+def trailing_revenue_as_known(staged: DataFrame) -> DataFrame:
+    """Twelve-month revenue of each series as it was known on every date on which a quarter was filed.
+
+    A value holds from its filing to the next filing of the same quarter. It counts on the filing
+    dates in that time whose latest known quarter ends at most 300 days later. Both sides are cut into
+    spans of that length and meet there, so a long series is not compared with itself as a whole.
+    """
+    series = ["cik", "concept", "unit"]
+    quarters = staged.filter(
+        F.col("concept").isin(*REVENUE_CONCEPTS) & F.col("fp").isin(*QUARTERLY_PERIODS)
+        & F.col("period_end_date").isNotNull() & F.col("value").isNotNull() & F.col("filed").isNotNull()
+    ).withColumn("unit", F.upper("unit"))
+    filings = quarters.groupBy(*series, "period_end_date", "filed").agg(F.max("value").alias("value"))
+    in_order = Window.partitionBy(*series, "period_end_date").orderBy("filed")
+    values = filings.select(
+        *series, F.col("period_end_date").alias("quarter"), "value", F.col("filed").alias("known_from"),
+        F.lead("filed").over(in_order).alias("known_to"),
+    )
+    dates = filings.groupBy(*series, F.col("filed").alias("as_of")).agg(F.max("period_end_date").alias("latest"))
+    so_far = Window.partitionBy(*series).orderBy("as_of")
+    dates = dates.select(*series, "as_of", F.max("latest").over(so_far).alias("period_end_date"))
+
+    span = lambda day: F.floor(F.unix_date(day) / (QUARTER_SPAN_DAYS + 1))
+    spans = F.array(span("quarter"), span("quarter") + 1)
+    met = dates.withColumn("span", span("period_end_date")).join(
+        values.withColumn("span", F.explode(spans)), [*series, "span"]
+    )
+    counts = (
+        F.datediff("period_end_date", "quarter").between(0, QUARTER_SPAN_DAYS)
+        & (F.col("known_from") <= F.col("as_of"))
+        & (F.col("known_to").isNull() | (F.col("known_to") > F.col("as_of")))
+    )
+    return met.filter(counts).groupBy(*series, "as_of", "period_end_date").agg(
+        F.count(F.lit(1)).alias("n_quarters"),
+        F.when(F.count(F.lit(1)) == 4, F.sum("value")).alias("trailing_revenue"),
+    )
+
+
+def annual_revenue_ranking(staged: DataFrame) -> DataFrame:
+    """Companies by annual revenue within each year and currency: place, share of the total, and the
+    places gained since the year before.
+
+    Companies are ranked within bands of similar revenue, and the sizes of the bands above are added,
+    so no task orders all companies of a year.
+    """
+    annual = staged.filter(
+        F.col("concept").isin(*REVENUE_CONCEPTS) & (F.col("fp") == "FY")
+        & F.col("period_end_date").isNotNull() & F.col("value").isNotNull()
+    ).select(
+        F.year("period_end_date").alias("year"), F.upper("unit").alias("unit"), "cik", "concept",
+        F.struct("period_end_date", "filed", "value").alias("row"),
+    )
+    latest = lambda concept: F.max(F.when(F.col("concept") == concept, F.col("row")))["value"]
+    group = ["year", "unit"]
+    revenue = annual.groupBy(*group, "cik").agg(F.coalesce(*map(latest, REVENUE_CONCEPTS)).alias("revenue"))
+    size = F.least(F.log2(F.abs("revenue") + 1), F.lit(2000.0))
+    banded = revenue.withColumn("band", F.floor(F.signum("revenue") * size * 4))
+    bands = banded.groupBy(*group, "band").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("sum"))
+    above = Window.partitionBy(*group).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select(
+        *group, "band", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("above"),
+        F.sum("sum").over(Window.partitionBy(*group)).alias("total"),
+    )
+    inside = F.rank().over(Window.partitionBy(*group, "band").orderBy(F.desc("revenue")))
+    placed = banded.withColumn("inside", inside).join(bands, [*group, "band"]).select(
+        *group, "cik", "revenue", (F.col("above") + F.col("inside")).alias("place"),
+        F.when(F.col("total") != 0, F.col("revenue") / F.col("total")).alias("share"),
+    )
+    years = Window.partitionBy("cik", "unit").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    return placed.withColumn("places_gained", F.when(follows, F.lag("place").over(years)) - F.col("place"))
+
+
+def missing_quarter_runs(facts: DataFrame) -> DataFrame:
+    """Runs of missing quarters in each series of period ends: the dates around them and their length.
+    Neighbouring dates are as many quarters apart as their days make in years of 365.25 days."""
+    dates = facts.select("cik", "concept", "period_end_date").distinct()
+    series = Window.partitionBy("cik", "concept").orderBy("period_end_date")
+    pairs = dates.select(
+        "cik", "concept", F.col("period_end_date").alias("last_before"), F.lead("period_end_date").over(series).alias("first_after")
+    )
+    apart = F.round(F.datediff("first_after", "last_before") * 4 / 365.25).cast("bigint")
+    return pairs.withColumn("n_missing", apart - 1).filter("n_missing > 0")

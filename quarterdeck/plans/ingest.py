@@ -116,6 +116,8 @@ def run_daily_ingest(
     """The daily ingest: resolve the watchlist, flatten the requested companies' landed
     documents and land both raw batches (NDJSON, explicit nulls) under the run day.
 
+    Every body is checked once and parsed once: the outcome of the checks and the concepts chosen are
+    stored under the day, and the quarantine, both batches and the summary are made from them.
     Invalid documents are copied to the day's quarantine folder and never stop the run;
     a per-company summary is written beside the batches. Every output folder of the day is
     replaced, so a rerun of the same day leaves exactly one clean batch. The documents are the
@@ -125,18 +127,26 @@ def run_daily_ingest(
     companies = _companies(spark, root)
     facts_docs = facts_docs or read_table(spark, root, "companyfacts_docs")
     subs_docs = subs_docs or read_table(spark, root, "submissions_docs")
-    tagged = documents.tag_documents(facts_docs, documents.FACTS_KIND).unionByName(
-        documents.tag_documents(subs_docs, documents.SUBMISSIONS_KIND)
-    )
-    paths = {
-        "quarantine": day_folder(landing, day, "quarantine"),
-        "summary": day_folder(landing, day, "summary"),
-    }
-    documents.quarantine_documents(tagged, paths["quarantine"])
-    paths["companyfacts"] = write_raw_batch(flatten.flatten_company_facts(facts_docs, companies), landing, day, "companyfacts")
-    paths["submissions"] = write_raw_batch(flatten.flatten_submissions(subs_docs, companies), landing, day, "submissions")
-    summary = flatten.ingest_summary(facts_docs, companies)
-    summary.write.mode("overwrite").parquet(paths["summary"])
+    paths = {name: day_folder(landing, day, name) for name in ("quarantine", "summary", "checked", "catalog")}
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(paths[name])
+        return spark.read.schema(rows.schema).parquet(paths[name])
+
+    checked = kept(documents.read_landed_documents(facts_docs, subs_docs), "checked")
+    columns = ("file_path", "landed_at", "body")
+    both = facts_docs.select(*columns).unionByName(subs_docs.select(*columns))
+    documents.copy_to_quarantine(both, checked, paths["quarantine"])
+
+    wanted = checked.join(companies.select("cik").distinct(), "cik", "left_semi")
+    of_kind = lambda kind: wanted.filter(F.col("kind") == kind)
+    chosen = documents.newest_valid(facts_docs, of_kind(documents.FACTS_KIND))
+    catalog = kept(flatten.with_chosen_facts(concepts.choose_concepts(chosen, keep_bodies=True)), "catalog")
+    facts = flatten.fact_rows(flatten.observations(catalog), companies)
+    paths["companyfacts"] = write_raw_batch(facts, landing, day, "companyfacts")
+    filings = flatten.filing_rows(documents.newest_valid(subs_docs, of_kind(documents.SUBMISSIONS_KIND)), companies)
+    paths["submissions"] = write_raw_batch(filings, landing, day, "submissions")
+    flatten.summarize_catalog(catalog, companies).write.mode("overwrite").parquet(paths["summary"])
     return paths
 
 

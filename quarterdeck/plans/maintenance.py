@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarterdeck.operators import maintenance, models
 from quarterdeck.plans.warehouse import quarterly_fact_rows
 from quarterdeck.schemas import FACT_COLUMNS, HISTORY, HISTORY_COLUMNS
-from quarterdeck.sources import fact_store
+from quarterdeck.sources import fact_store, fact_versions
 from quarterdeck.sources.storage import latest_version_path, next_version_path
 from quarterdeck.sources.tables import read_table
 from quarterdeck.sources.workspace import new_work_dir
@@ -71,6 +71,25 @@ def append_incremental_facts(spark: SparkSession, root: str, table_path: str | N
     return append_incremental(spark, read_table(spark, root, "raw_companyfacts"), path)
 
 
+def upsert_late(spark: SparkSession, raw: DataFrame, base: str) -> list[str]:
+    """Bring late periods and restatements of the raw rows into the versioned fact table at ``base``.
+    Only partitions with a change are written; returns their names. Running again changes nothing."""
+    path = new_work_dir(spark, "late-facts")
+    stored = fact_versions.read_facts(spark, base)
+    maintenance.late_changes(candidate_facts(raw), stored).write.parquet(path)
+    changes = spark.read.schema(fact_store.FACTS).parquet(path).select(*FACT_COLUMNS)
+    return fact_versions.replace_partitions(spark, maintenance.merged_partitions(stored, changes), base)
+
+
+def upsert_late_facts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Merge the raw facts into a table that starts as the existing financial_facts, and return it whole."""
+    base = base or new_work_dir(spark, "fct-partitions")
+    if not fact_versions.partition_versions(spark, base):
+        fact_versions.replace_partitions(spark, read_table(spark, root, "financial_facts"), base)
+    upsert_late(spark, read_table(spark, root, "raw_companyfacts"), base)
+    return fact_versions.read_facts(spark, base)
+
+
 def full_refresh(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:
     """Rebuild the fact table as a new version; readers switch when its write commits."""
     version = next_version_path(spark, base)

@@ -34,7 +34,6 @@ from quarterdeck.sources.tables import landed_documents, read_table
 from quarterdeck.sources.workspace import new_work_dir
 
 REPORT_SCHEMA = "stage string, status string, detail string"
-FILES_PER_DAY = 32
 
 
 class StageFailed(RuntimeError):
@@ -44,15 +43,9 @@ class StageFailed(RuntimeError):
 
 
 def seed_raw_tables(spark: SparkSession, root: str, base: str) -> str:
-    """Fill a new version of the raw tables with the rows loaded so far; complete with both.
-    Rows are dealt by day and a spread of row hashes, so a day gives a few files, not one per task."""
-    version = next_version_path(spark, base)
-    for name in ("raw_companyfacts", "raw_submissions"):
-        rows = read_table(spark, root, name)
-        spread = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_DAY))
-        rows.repartition("batch_date", spread).write.partitionBy("batch_date").parquet(f"{version}/{name}")
-    mark_complete(spark, version)
-    return version
+    """Fill a new version of the raw tables with the rows loaded so far."""
+    names = ("raw_companyfacts", "raw_submissions")
+    return raw.store_raw_version(spark, {n: read_table(spark, root, n) for n in names}, base)
 
 
 def fact_table_path(spark: SparkSession, target: str) -> str | None:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarterdeck.operators import analytics
+from quarterdeck.operators import analytics, models, reports
 from quarterdeck.schemas import RAW_FACT_COLUMNS, RAW_FACTS, RAW_SUBMISSION_COLUMNS, RAW_SUBMISSIONS
-from quarterdeck.sources.raw_batches import read_raw_batches, write_raw_batch
-from quarterdeck.sources.storage import path_exists
+from quarterdeck.sources.raw_batches import dealt_by_day, read_raw_batches, write_raw_batch
+from quarterdeck.sources.storage import latest_version_path, mark_complete, next_version_path, path_exists
 from quarterdeck.sources.tables import read_table
 from quarterdeck.sources.workspace import new_work_dir
 
@@ -76,7 +76,7 @@ def load_raw_tables(spark: SparkSession, landing: str, tables_root: str) -> dict
     subs = read_raw_batches(spark, landing, RAW_SUBMISSIONS, "submissions", RAW_SUBMISSION_COLUMNS)
     for name, df in (("raw_companyfacts", facts), ("raw_submissions", subs)):
         (
-            df.write.mode("overwrite")
+            dealt_by_day(df).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_date")
             .parquet(paths[name])
@@ -112,6 +112,29 @@ def read_raw_table(spark: SparkSession, path: str, schema=RAW_FACTS, columns=RAW
     return spark.read.schema(full).parquet(path).select(*columns, "batch_date")
 
 
+def store_raw_version(spark: SparkSession, tables: dict[str, DataFrame], base: str) -> str:
+    """Write raw tables, by landing day, as a new version; it counts once all are complete."""
+    version = next_version_path(spark, base)
+    for name, rows in tables.items():
+        dealt_by_day(rows).write.partitionBy("batch_date").parquet(f"{version}/{name}")
+    mark_complete(spark, version)
+    return version
+
+
+def compact_raw_tables(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Store both raw tables without the copies that daily reloads pile up, each row under the day it
+    first landed, and return the facts. Readers keep the old version until the new one is complete."""
+    base = base or new_work_dir(spark, "raw-compacted")
+    names = ("raw_companyfacts", "raw_submissions")
+    store_raw_version(spark, {n: models.first_landings(read_table(spark, root, n)) for n in names}, base)
+    return read_raw_table(spark, f"{latest_version_path(spark, base)}/raw_companyfacts")
+
+
+def daily_fact_changes(spark: SparkSession, root: str) -> DataFrame:
+    staged = models.stage_company_facts(read_table(spark, root, "raw_companyfacts"), keep=("batch_date",))
+    return reports.daily_fact_changes(staged)
+
+
 def raw_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return analytics.raw_duplicate_rows(read_table(spark, root, "raw_companyfacts"))
 

@@ -41,6 +41,18 @@ def annual_vs_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.annual_vs_quarterly_revenue(models.stage_company_facts(read_table(spark, root, "raw_fiscal_years")))
 
 
+def trailing_revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trailing_revenue_as_known(models.stage_company_facts(read_table(spark, root, "raw_fiscal_years")))
+
+
+def annual_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reports.annual_revenue_ranking(models.stage_company_facts(read_table(spark, root, "raw_fiscal_years")))
+
+
+def missing_quarter_runs(spark: SparkSession, root: str) -> DataFrame:
+    return reports.missing_quarter_runs(read_table(spark, root, "financial_facts"))
+
+
 def filed_periods_without_facts(spark: SparkSession, root: str) -> DataFrame:
     """Periods for which a company filed a quarterly or annual report but has no facts."""
     register_views(spark, root, ("raw_companyfacts", "raw_submissions"))

@@ -12,6 +12,15 @@ from pyspark.sql.types import StructType
 DAY_IN_PATH = r".*/([0-9]{8})/"
 
 
+FILES_PER_DAY = 32
+
+
+def dealt_by_day(df: DataFrame, day_column: str = "batch_date", files: int = FILES_PER_DAY) -> DataFrame:
+    """Deal rows over tasks by day and a spread of row hashes, ahead of a write by day: a day then gives
+    at most ``files`` files, however many tasks there are, and a busy day is still shared out."""
+    return df.repartition(day_column, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+
+
 def day_folder(root: str, day: str, kind: str | None = None) -> str:
     base = f"{root.rstrip('/')}/{day}"
     return f"{base}/{kind}" if kind else base
@@ -61,7 +70,7 @@ def write_raw_batches(df: DataFrame, root: str, kind: str | None = None, day_col
 
     spark = df.sparkSession
     staging = f"{root.rstrip('/')}/_staging-{uuid4().hex[:12]}"
-    df.write.option("ignoreNullFields", False).partitionBy(day_column).json(staging)
+    dealt_by_day(df, day_column).write.option("ignoreNullFields", False).partitionBy(day_column).json(staging)
     try:
         days = [n.split("=", 1)[1] for n in child_names(spark, staging) if n.startswith(f"{day_column}=")]
         landed = [day for day in days if path_exists(spark, day_folder(root, day, kind))]
