@@ -10,7 +10,8 @@ A first pass over the table finds each anchor's positives, a second one the nega
 of them. Tasks keep a few rows per anchor, so what is shuffled does not grow with the table. Anchors
 are sent out in sets of bounded size, each with its own two passes.
 
-Rows with a null id, label, vector or component, or a component that is not finite, take no part.
+Rows with a null id, label, vector or component, or a component that is not finite, take no part, nor
+do vectors longer than 2^23, whose scores may not fit 64 bits.
 Shorter vectors count as padded with zeros. Repeated rows each take a place; of anchors with one id
 the smallest row counts, and rows with an anchor's id are never its positives or negatives. Without
 anchors or positives the result is empty.
@@ -34,6 +35,8 @@ ANCHORS_AT_ONCE, TREE_ANCHORS = 1 << 14, 512
 BLOCK_VECTORS = 4096
 #: Below this, sums of products are exact in double precision.
 EXACT = 2**53
+#: Squared length up to which all scores fit 64 bits.
+MOST_SQUARE = 2.0**46
 FOUND_SCHEMA = "anchor long, place int, score long, id long"
 
 
@@ -196,7 +199,8 @@ def hard_negatives(embeddings: DataFrame, every: int = 100, search: Search = Sea
     smaller id comes first.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite).select(
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    vectors = embeddings.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & (square < MOST_SQUARE)).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), "embedding"
     )
     chosen = vectors.where(F.col("vec_id") % every == 0).groupBy("vec_id")

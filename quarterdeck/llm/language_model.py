@@ -33,7 +33,7 @@ from quarterdeck.llm.words import numbered_words, word_hashes
 GAPS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 END = b"\n"
 #: Words with a class of their own, classes of other words, and words whose counts all tasks hold.
-COMMON, SHARED, LISTED = 384, 128, 1 << 16
+COMMON, SHARED, LISTED = 384, 128, 1 << 18
 LONGEST_LISTED = 64
 CONTEXT, WIDTH = 5, 16
 NOISE, BATCH, STEP_SIZE = 32, 2048, 0.2
