@@ -81,7 +81,15 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """From ``word``, ``shared`` and ``n``. The driver sees a bounded number of words and one row per
     shared class."""
     short = counts.where(F.octet_length("word") <= LONGEST_LISTED)
-    top = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(LISTED).toArrow().combine_chunks()
+    # Words are listed from the commonest down, by steps of their count, as long as all of a step fit in.
+    step, least, listed = F.floor(F.log2("n") * 8), 1 << 20, 0
+    for row in short.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        listed += row.words
+        if listed > LISTED:
+            break
+        least = row.step
+    chosen = short.where((step >= least) | (F.col("word") == END))
+    top = chosen.orderBy(F.col("word") != END, F.desc("n"), "word").toArrow().combine_chunks()
     words, n = top["word"].combine_chunks(), top["n"].to_numpy()
     if not len(words):
         words, n = pa.array([END]), np.zeros(1, np.int64)
