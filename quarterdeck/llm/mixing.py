@@ -23,8 +23,6 @@ from quarterdeck.llm.common import running_start, stored, text_or_empty
 WORD = r"[^ \t-\r]+"
 BLOCK_WORDS = 512
 SHARD_SLOTS = 4096
-#: Words of a source that one task lays out as a stream, about.
-STREAM_WORDS = 4_000_000
 SWAP_ROUNDS = 24
 
 
@@ -209,8 +207,10 @@ def document_pieces(rows: DataFrame, mix: Mix, words: Column | None = None) -> D
     given the document's array of ``words``, the piece's ``text``. Needs ``sid``, ``size`` and
     ``text_hash`` next to ``doc_id``.
     """
+    # A source's stream is laid out in parts; their number and their size both grow with its root.
+    parts = F.floor(F.sqrt("source_size") / 4) + 1
     placed = running_start(
-        rows.where("size > 0"), "sid", ["doc_id", "text_hash"], "size", F.floor(F.col("source_size") / STREAM_WORDS) + 1, "start"
+        rows.where("size > 0"), "sid", ["doc_id", "text_hash"], "size", parts, "start"
     )
     size, start, end = mix.block_words, F.col("start"), F.col("start") + F.col("size")
     blocks = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
