@@ -226,13 +226,13 @@ def raw_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per landing day: rows, distinct rows, extra copies, and distinct rows already seen on
     an earlier day.
 
-    Rows are counted per (row, day) first with a map-side combine, so a row loaded many
-    times is collapsed before any shuffle; one window over the row then finds the first day
-    it landed.
+    A row stands for itself by the SHA-256 digest of its columns, so only digests are
+    shuffled. They are counted per day first with a map-side combine, which collapses a row
+    loaded many times; one window over the digest then finds the first day it landed.
     """
-    cols = list(RAW_FACT_COLUMNS)
-    per_day = raw.groupBy(*cols, "batch_date").agg(F.count(F.lit(1)).alias("copies"))
-    first_day = F.min("batch_date").over(Window.partitionBy(*cols))
+    row = F.unhex(F.sha2(F.to_json(F.struct(*RAW_FACT_COLUMNS)), 256))
+    per_day = raw.groupBy(row.alias("row"), "batch_date").agg(F.count(F.lit(1)).alias("copies"))
+    first_day = F.min("batch_date").over(Window.partitionBy("row"))
     marked = per_day.withColumn("seen_before", F.col("batch_date") > first_day)
     return marked.groupBy("batch_date").agg(
         F.sum("copies").cast("bigint").alias("n_rows"),

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.columns import is_quarterly
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
@@ -160,50 +163,71 @@ def model_tests(
     stg_submissions: DataFrame,
     normalized: DataFrame,
     dim_company_df: DataFrame,
-    fct: DataFrame,
+    fct: DataFrame | None = None,
 ) -> DataFrame:
     """The warehouse's data tests, one row each: relation, check_name, column_name,
-    n_failed, passed. One aggregate per relation plus one anti join for the relationship."""
-    parts = []
+    n_failed, passed.
 
-    def not_nulls(df: DataFrame, relation: str, columns: Sequence[str]) -> DataFrame:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    ``fct`` is the stored fact table; by default the quarterly facts of ``normalized`` are
+    tested in its place. Either way all tests of both relations come from one aggregate per
+    company, so facts that still have to be deduplicated are deduplicated once.
+    """
+
+    def tests(df: DataFrame, *checks: tuple[str, str, str, Column]) -> DataFrame:
+        counts = df.agg(*[failures.alias(f"t{i}") for i, (*_, failures) in enumerate(checks)])
         rows = [
             F.struct(
                 F.lit(relation).alias("relation"),
-                F.lit("not_null").alias("check_name"),
-                F.lit(c).alias("column_name"),
-                F.col(c).cast("bigint").alias("n_failed"),
+                F.lit(check).alias("check_name"),
+                F.lit(column).alias("column_name"),
+                F.coalesce(F.col(f"t{i}").cast("bigint"), F.lit(0).cast("bigint")).alias("n_failed"),
             )
-            for c in columns
+            for i, (relation, check, column, _) in enumerate(checks)
         ]
-        return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-    parts.append(not_nulls(stg_facts, "stg_companyfacts", ["period_end_date", "concept"]))
-    parts.append(not_nulls(stg_submissions, "stg_submissions", ["accession_no"]))
-    parts.append(not_nulls(normalized, "int_companyfacts_normalized", ["period_end_date"]))
-    parts.append(
-        check_unique(dim_company_df, "cik").agg(F.count(F.lit(1)).alias("n_failed")).select(
-            F.lit("dim_company").alias("relation"),
-            F.lit("unique").alias("check_name"),
-            F.lit("cik").alias("column_name"),
-            F.col("n_failed").cast("bigint"),
+        return counts.select(F.inline(F.array(*rows)))
+
+    def nulls(column: str) -> Column:
+        return F.count_if(F.col(column).isNull())
+
+    dated = ["cik", "period_end_date"]
+    in_fct = is_quarterly() if fct is None else F.lit(False)
+    facts = normalized.select(*dated, F.lit(True).alias("in_normalized"), in_fct.alias("in_fct"))
+    if fct is not None:
+        facts = facts.unionByName(
+            fct.select(*dated, F.lit(False).alias("in_normalized"), F.lit(True).alias("in_fct"))
         )
-    )
-    parts.append(not_nulls(dim_company_df, "dim_company", ["cik"]))
-    parts.append(not_nulls(fct, "fct_financials_quarterly", ["period_end_date"]))
-    parts.append(
-        check_relationship(fct, "cik", dim_company_df, "cik").agg(F.count(F.lit(1)).alias("n_failed")).select(
-            F.lit("fct_financials_quarterly").alias("relation"),
-            F.lit("relationships").alias("check_name"),
-            F.lit("cik").alias("column_name"),
-            F.col("n_failed").cast("bigint"),
+    undated = F.col("period_end_date").isNull()
+    companies = dim_company_df.groupBy("cik").agg(F.count(F.lit(1)).alias("n_companies"))
+    by_company = (
+        facts.groupBy("cik")
+        .agg(
+            F.count_if(F.col("in_normalized") & undated).alias("undated_normalized"),
+            F.count_if(F.col("in_fct") & undated).alias("undated_fct"),
+            F.count_if("in_fct").alias("n_fct"),
         )
+        .join(companies, "cik", "left")
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("n_failed") == 0)
+    orphan = F.col("cik").isNotNull() & F.col("n_companies").isNull()
+    parts = [
+        tests(
+            stg_facts,
+            ("stg_companyfacts", "not_null", "period_end_date", nulls("period_end_date")),
+            ("stg_companyfacts", "not_null", "concept", nulls("concept")),
+        ),
+        tests(stg_submissions, ("stg_submissions", "not_null", "accession_no", nulls("accession_no"))),
+        tests(
+            companies,
+            ("dim_company", "unique", "cik", F.count_if(F.col("cik").isNotNull() & (F.col("n_companies") > 1))),
+            ("dim_company", "not_null", "cik", F.sum(F.when(F.col("cik").isNull(), F.col("n_companies")))),
+        ),
+        tests(
+            by_company,
+            ("int_companyfacts_normalized", "not_null", "period_end_date", F.sum("undated_normalized")),
+            ("fct_financials_quarterly", "not_null", "period_end_date", F.sum("undated_fct")),
+            ("fct_financials_quarterly", "relationships", "cik", F.sum(F.when(orphan, F.col("n_fct")))),
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("n_failed") == 0)
 
 
 def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame | None], required_rows: Sequence[str]) -> DataFrame:

@@ -141,8 +141,7 @@ def sample_validate_facts(spark: SparkSession, root: str) -> DataFrame:
 def run_model_tests(spark: SparkSession, root: str) -> DataFrame:
     stg = staged_facts(spark, root)
     subs = staged_submissions(spark, root)
-    normalized = models.dedupe_facts(stg)
-    return quality.model_tests(stg, subs, normalized, models.dim_company(subs), models.quarterly_facts(normalized))
+    return quality.model_tests(stg, subs, models.dedupe_facts(stg), models.dim_company(subs))
 
 
 def write_fact_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

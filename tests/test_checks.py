@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -95,3 +96,35 @@ def test_gigabytes_round_half_up_from_the_integer(spark):
 def test_a_number_does_not_end_in_a_line_break(spark):
     rows = spark.createDataFrame([("1.5",), ("1.5\n",)], "v string")
     assert [r[0] for r in rows.select(strict_double("v")).collect()] == [1.5, None]
+
+
+def test_data_tests_count_every_failure(spark):
+    """Made-up models with a null date, an orphan, a null id and a repeated company."""
+    facts = spark.createDataFrame(
+        [
+            ("1", "a", None, 1.0, "Q1", "10-Q"),
+            ("1", "a", None, 1.0, "H1", "8-K"),
+            ("9", "a", dt.date(2024, 3, 31), 1.0, "Q1", "10-Q"),
+            ("9", "a", dt.date(2024, 6, 30), 1.0, "H1", "8-K"),
+            (None, "a", dt.date(2024, 3, 31), 1.0, "Q1", "10-Q"),
+        ],
+        "cik string, concept string, period_end_date date, value double, fp string, form string",
+    )
+    subs = spark.createDataFrame([("x",), (None,)], "accession_no string")
+    companies = spark.createDataFrame([("1",), ("1",), (None,), (None,)], "cik string")
+    expected = {
+        ("stg_companyfacts", "not_null", "period_end_date"): 2,
+        ("stg_companyfacts", "not_null", "concept"): 0,
+        ("stg_submissions", "not_null", "accession_no"): 1,
+        ("int_companyfacts_normalized", "not_null", "period_end_date"): 2,
+        ("dim_company", "unique", "cik"): 1,
+        ("dim_company", "not_null", "cik"): 2,
+        ("fct_financials_quarterly", "not_null", "period_end_date"): 1,
+        ("fct_financials_quarterly", "relationships", "cik"): 1,
+    }
+    for fct in (None, models.quarterly_facts(facts)):
+        rows = quality.model_tests(facts, subs, facts, companies, fct).collect()
+        assert {(r.relation, r.check_name, r.column_name): r.n_failed for r in rows} == expected
+        assert all(r.passed == (r.n_failed == 0) for r in rows)
+    empty = quality.model_tests(facts.limit(0), subs.limit(0), facts.limit(0), companies.limit(0)).collect()
+    assert len(empty) == len(expected) and all(r.n_failed == 0 and r.passed for r in empty)

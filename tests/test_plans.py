@@ -3,6 +3,8 @@ and deduplication thins rows before its shuffle."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarterdeck.plans import costs, facts, ingest, maintenance, raw, reports, warehouse
@@ -58,3 +60,14 @@ def test_cost_queries_read_only_their_columns(spark, sf001):
     plan = _plan(costs.query_cost_by_user(spark, sf001))
     assert "ReadSchema: struct<user_email:string,creation_time:timestamp,statement_type:string,total_bytes_processed:bigint>" in plan
     assert "EqualTo(statement_type,SELECT)" in plan
+
+
+def test_data_tests_deduplicate_the_facts_once(spark, sf001):
+    plan = _plan(warehouse.run_model_tests(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) Window$", plan, re.MULTILINE)) == 1
+
+
+def test_duplicate_rows_shuffle_digests_only(spark, sf001):
+    plan = _plan(raw.raw_duplicate_rows(spark, sf001))
+    exchanges = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert exchanges and not any("concept" in columns for columns in exchanges)
