@@ -39,7 +39,10 @@ PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
 BATCH_BYTES = 1 << 23
 WORD_BITS = 21
 BITMAP_BITS = 1 << 26
-COUNT_SCHEMA = "lang string, phrase string, size int, n long"
+#: Counts leave Python in batches of so many rows. ``key`` is the phrase's size, its words and its
+#: language as one text, since one column takes far less room in a shuffle than three.
+COUNT_ROWS = 1 << 17
+COUNT_SCHEMA = "key string, n long"
 
 
 @dataclass(frozen=True)
@@ -118,15 +121,16 @@ def batch_counts(
     """Rows of ``COUNT_SCHEMA`` for texts of one language."""
     line, words = numbered_words(pieces(texts))  # number 0 ends a piece
 
-    def rows(parts: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
-        phrase = pc.binary_join_element_wise(*[words.take(pa.array(p)) for p in parts], b"")
-        phrase = pc.binary_slice(phrase, 0, -1).cast(pa.string())
-        langs, size = pa.repeat(lang, len(counts)), pa.repeat(pa.scalar(len(parts), pa.int32()), len(counts))
-        return pa.RecordBatch.from_arrays([langs, phrase, size, pa.array(counts)], ["lang", "phrase", "size", "n"])
+    def rows(parts: list[np.ndarray], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        size, end = str(len(parts)).encode(), b"\n" + lang.encode()
+        for at in range(0, len(counts), COUNT_ROWS):
+            here = slice(at, at + COUNT_ROWS)
+            key = pc.binary_join_element_wise(size, *[words.take(pa.array(p[here])) for p in parts], end, b"")
+            yield pa.RecordBatch.from_arrays([key.cast(pa.string()), pa.array(counts[here])], ["key", "n"])
 
     if 1 in sizes:
         counts = np.bincount(line)
-        yield rows([np.arange(1, len(counts))], counts[1:])
+        yield from rows([np.arange(1, len(counts))], counts[1:])
     if bitmap is not None:
         hashes = mixed(word_hashes(words, behind=1) + np.uint64(crc32(lang.encode())))
         starts = extendable(line, hashes, bitmap, sizes[-1])
@@ -137,7 +141,7 @@ def batch_counts(
                 if done is not None:
                     here = np.setdiff1d(here, done[size - 2], assume_unique=True)
                 if len(here):
-                    yield rows(*counted(line, here, size))
+                    yield from rows(*counted(line, here, size))
 
 
 def count_phrases(
@@ -160,13 +164,18 @@ def count_phrases(
         for item in waiting.items():
             yield from batch_counts(*item, sizes, *shared.value)
 
-    rows = documents.mapInArrow(count, COUNT_SCHEMA)
-    return rows.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    counts = documents.mapInArrow(count, COUNT_SCHEMA).groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.select(
+        F.expr("substring(key, instr(key, ' \\n') + 2)").alias("lang"),
+        F.expr("substring_index(substring(key, 2), ' \\n', 1)").alias("phrase"),
+        F.expr("cast(left(key, 1) AS int)").alias("size"),
+        "n",
+    )
 
 
 def phrase_bitmap(phrases: DataFrame, bitmap: np.ndarray | None = None) -> tuple[np.ndarray, int]:
     """Add phrases to a bitmap; also returns how many were not in it. What reaches the driver is
-    bounded by the bitmap's size."""
+    bounded by the bitmap's size: a row for each of its 64-bit words."""
     old = phrases.sparkSession.sparkContext.broadcast(bitmap)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +190,14 @@ def phrase_bitmap(phrases: DataFrame, bitmap: np.ndarray | None = None) -> tuple
                 hashes[more] = longer_hash(hashes[more], mixed(words[first[more] + i] + langs[more]))
             if old.value is not None:
                 hashes = hashes[~holds(old.value, hashes)]
-            bits = np.concatenate(places(hashes)).astype(np.int64)
+            at = np.concatenate(places(hashes)).astype(np.int64)
             new = np.repeat([1, 0], len(hashes))
-            yield pa.RecordBatch.from_arrays([pa.array(bits >> 3), pa.array(1 << (bits & 7)), pa.array(new)], ["byte", "bit", "new"])
+            yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array(1 << (at & 63)), pa.array(new)], ["at", "bit", "new"])
 
-    marks = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(mark, "byte long, bit long, new long")
-    found = marks.groupBy("byte").agg(F.bit_or("bit").alias("bits"), F.sum("new").alias("new")).toArrow()
+    marks = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(mark, "at long, bit long, new long")
+    found = marks.groupBy("at").agg(F.bit_or("bit").alias("bits"), F.sum("new").alias("new")).toArrow()
     out = np.zeros(BITMAP_BITS >> 3, np.uint8) if bitmap is None else bitmap.copy()
-    out[found["byte"].to_numpy()] |= found["bits"].to_numpy().astype(np.uint8)
+    out.view("<i8")[found["at"].to_numpy()] |= found["bits"].to_numpy()
     return out, int(found["new"].to_numpy().sum())
 
 
