@@ -77,22 +77,23 @@ def quarantine_documents(tagged: DataFrame, path: str) -> DataFrame:
 def latest_valid_documents(docs: DataFrame, ciks: DataFrame | None = None) -> DataFrame:
     """One document per company id: the valid one landed last (file_path breaks ties).
 
-    The choice is made on narrow columns and joined back on file_path; the chosen set has
-    one row per company, so adaptive execution broadcasts it and bodies stay in place.
+    The choice is made on narrow columns and joined back on file_path and landed_at, since a
+    document may land again under its old path; the chosen set has one row per company, so
+    adaptive execution broadcasts it and bodies stay in place.
     ``ciks`` (a frame with a ``cik`` column) limits the work to requested companies.
     """
     tagged = docs.select("file_path", "landed_at", cik_from_path("file_path").alias("cik"), "body")
     if ciks is not None:
         tagged = tagged.join(ciks.select("cik").distinct(), "cik", "left_semi")
-    # Invalid documents get no ordering value, so max_by passes over them.
+    # Invalid documents have no such struct, so max passes over them.
     newest_valid = F.when(is_valid_object("body"), F.struct("landed_at", "file_path"))
     chosen = (
         tagged.filter(F.col("cik").isNotNull())
         .groupBy("cik")
-        .agg(F.max_by("file_path", newest_valid).alias("file_path"))
-        .filter(F.col("file_path").isNotNull())
+        .agg(F.max(newest_valid).alias("newest"))
+        .select("cik", "newest.file_path", "newest.landed_at")
     )
-    return tagged.join(chosen, ["cik", "file_path"], "left_semi")
+    return tagged.join(chosen, ["cik", "file_path", "landed_at"], "left_semi")
 
 
 def newest_valid(docs: DataFrame, checked: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:

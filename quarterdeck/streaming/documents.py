@@ -63,15 +63,15 @@ def read_ingested_rows(spark: SparkSession, output_path: str) -> DataFrame:
     """The raw fact rows of each company's newest valid document streamed so far.
 
     The document log has one row per company and batch, so choosing the newest document
-    is a small aggregate; the rows are then kept by a semi join on (cik, file_path).
+    is a small aggregate; the rows are then kept by a semi join on (cik, file_path, landed_at).
     """
     if not child_names(spark, f"{output_path}/{DOCUMENT_LOG}"):
         return spark.createDataFrame([], RAW_FACTS)
     log = spark.read.parquet(f"{output_path}/{DOCUMENT_LOG}")
     newest = log.groupBy("cik").agg(F.max(F.struct("landed_at", "file_path")).alias("newest")).select(
-        "cik", F.col("newest.file_path").alias("file_path")
+        "cik", "newest.file_path", "newest.landed_at"
     )
     if not child_names(spark, f"{output_path}/{ROW_LOG}"):
         return spark.createDataFrame([], RAW_FACTS)
     rows = spark.read.parquet(f"{output_path}/{ROW_LOG}")
-    return rows.join(newest, ["cik", "file_path"], "left_semi").select(*RAW_FACTS.fieldNames())
+    return rows.join(newest, ["cik", "file_path", "landed_at"], "left_semi").select(*RAW_FACTS.fieldNames())

@@ -308,3 +308,14 @@ def test_late_rows_and_restatements_need_a_full_refresh(spark):
     missed = sorted((r.cik, r.reason, r.old_value) for r in maintenance.incremental_missed_rows(candidates, existing).collect())
     assert missed == [("1", "restated", 10.0), ("2", "missing", None)]
     assert maintenance.incremental_facts(candidates, None).count() == 3
+
+
+def test_a_document_landed_again_under_its_path_counts_once(spark):
+    """The second landing replaces the first; a broken third one does not. Made-up documents."""
+    from quarterdeck.operators.documents import latest_valid_documents
+
+    path = "raw/companyfacts/CIK0000000001.json"
+    bodies = ['{"facts": {}}', '{"facts": {"a": {}}}', "{broken"]
+    rows = [(path, dt.datetime(2024, 1, day), body) for day, body in enumerate(bodies, 1)]
+    docs = spark.createDataFrame(rows, "file_path string, landed_at timestamp, body string")
+    assert [r.body for r in latest_valid_documents(docs).collect()] == [bodies[1]]
