@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.chunk_cache import ChunkEncoder, groups
+from quarterdeck.llm.chunk_cache import ChunkEncoder
 from quarterdeck.llm.common import text_or_empty
 from quarterdeck.llm.huffman import Code, code_lengths
 from quarterdeck.sources.storage import remove_own_folder
@@ -60,7 +60,7 @@ def plain_blocks(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         doc_ids, coded, size = [], [], 0
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for doc_id, data in zip(ids, encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, data in zip(ids, encoder.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 coded.append(data + end)
                 size += len(data) // 4 + 1

@@ -9,6 +9,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from quarterdeck.llm import (
     decontaminate, exact_dedup, huffman, mixing, near_dedup, personal_data, quality, secrets, sharding, tagger,
     token_counts, token_files,
 )
+from quarterdeck.llm.chunk_cache import ChunkEncoder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
 RNG = random.Random(7)
@@ -206,6 +208,17 @@ def test_huffman_round_trip():
     assert lengths.max() == 4 and sum(2.0 ** -int(n) for n in lengths) <= 1
 
 
+def test_chunks_merged_without_cutting_give_the_tokenizer_s_ids():
+    """Made-up texts of letters, digits, symbols, contractions and white space."""
+    rng = random.Random(5)
+    pieces = ["the", "Straße", "niño", "éÿÀ", "x", "42", "007", ".", ",\n", "\n", "--", "<|endoftext|>", "it's", "'sa", "ª½",
+              "µ", "“—”", "漢字", "\t", "\r\n", "\u3000", "_", "]{", " ", " ", " ", " ", " ", "  "]
+    texts = ["", " ", "a", " a", "a ", *("".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(3000))]
+    encoder = ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert encoder.unsplit is not encoder.tokenizer
+    assert list(encoder.encode(pa.array(texts))) == encoder.whole(texts)
+
+
 def test_token_files_and_counts(docs, none, spark, tmp_path):
     byte, word = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
     token_files.write_token_files(docs, byte, str(tmp_path / "files"))
