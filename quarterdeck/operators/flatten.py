@@ -38,7 +38,7 @@ def explode_observations(facts: DataFrame, keys: list[str]) -> DataFrame:
     units = facts.select(
         *keys, "concept", F.from_json("body", FACT_UNITS)["units"].alias("units")
     )
-    per_unit = units.select(*keys, "concept", F.explode("units").alias("unit", "observations"))
+    per_unit = units.select(*keys, "concept", F.explode_outer("units").alias("unit", "observations"))
     return per_unit.select(
         *keys, "concept", "unit", F.posexplode("observations").alias("pos", "obs")
     ).select(*keys, "concept", "unit", (F.col("pos") + 1).cast("int").alias("obs_index"), "obs")
@@ -69,14 +69,28 @@ def selected_observations(docs: DataFrame, companies: DataFrame | None = None) -
 
 def with_chosen_facts(catalog: DataFrame) -> DataFrame:
     """A concept catalog whose ``facts`` are only those of the chosen concepts."""
-    return catalog.withColumn(
-        "facts", F.filter("facts", lambda f: F.array_contains(F.col("selected"), f["concept"]))
-    )
+    return catalog.withColumn("facts", chosen_facts(F.col("facts"), F.col("selected")))
+
+
+def chosen_facts(facts: Column, selected: Column) -> Column:
+    """The facts of the selected concepts.
+
+    Both columns are bound in one struct first. Spark may put a column's whole expression, here the
+    parsing of the document, in place of its name, and inside a filter it would run for every fact.
+    """
+    bound = F.array(F.struct(facts.alias("facts"), selected.alias("selected")))
+    return F.transform(
+        bound, lambda b: F.filter(b["facts"], lambda f: F.array_contains(b["selected"], f["concept"]))
+    )[0]
 
 
 def observations(catalog: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
-    """Observations with a period end of every fact in a catalog, by company and ``per``."""
-    chosen = catalog.select("cik", *per, F.explode("facts").alias("fact")).select(
+    """Observations with a period end of every fact in a catalog, by company and ``per``.
+
+    The outer explodes spare a test for empty arrays ahead of them, for which Spark would parse every
+    body a second time; rows of empty arrays end at the explode of the observations.
+    """
+    chosen = catalog.select("cik", *per, F.explode_outer("facts").alias("fact")).select(
         "cik", *per, F.col("fact.concept").alias("concept"), F.col("fact.body").alias("body")
     )
     obs = explode_observations(chosen, ["cik", *per])
@@ -118,7 +132,7 @@ def rows_per_document(facts: Column, selected: Column) -> Column:
     """How many raw rows a document's chosen concepts give, counted inside the row:
     observations with a usable period end, over every unit of every chosen concept."""
     chosen_units = F.transform(
-        F.filter(facts, lambda f: F.array_contains(selected, f["concept"])),
+        chosen_facts(facts, selected),
         lambda f: F.from_json(f["body"], FACT_UNITS)["units"],
     )
     per_fact = F.transform(

@@ -46,6 +46,12 @@ def test_dedupe_limits_each_group_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_flattening_parses_no_document_inside_a_filter(spark, sf001):
+    """A filter there would parse each document again, or once for every fact in it."""
+    conditions = [line for line in _plan(ingest.flatten_company_facts(spark, sf001)).splitlines() if line.startswith("Condition")]
+    assert conditions and not any("from_json" in c for c in conditions)
+
+
 def test_revenue_filter_reaches_the_raw_scan(spark, sf001):
     plan = _plan(facts.ttm_revenue(spark, sf001))
     assert "PushedFilters: [In(concept, [us-gaap:Revenues,us-gaap:SalesRevenueNet])]" in plan
