@@ -92,14 +92,25 @@ def dedupe_window() -> Window:
     return Window.partitionBy(*DEDUPE_KEYS).orderBy(*preference_order())
 
 
+def gather_groups(staged: DataFrame) -> DataFrame:
+    """The same rows with each deduplication group together, in parts of limited size.
+
+    A part of a stored table can hold many millions of rows, and limiting its groups where it lies
+    sorts them all in one task. Grouping by a hash of the key, not by the key itself, lets adaptive
+    execution split a part that a large group overfills, since the later window shuffles again.
+    """
+    return staged.withColumn("_group", F.xxhash64(*DEDUPE_KEYS)).hint("rebalance", F.col("_group")).drop("_group")
+
+
 def dedupe_facts(staged: DataFrame) -> DataFrame:
     """One fact per (cik, concept, period_end_date), a NULL date being one group.
 
-    ``row_number() == 1`` lets Spark insert a partial group limit before the shuffle, so
-    repeated loads of the same observation are thinned map-side. The key includes concept
-    and date, so one busy company spreads over many tasks.
+    ``row_number() == 1`` lets Spark insert a partial group limit before the window's shuffle. With
+    the groups gathered first, it leaves about one row of each, and repeated loads of the same
+    observation end there. The key includes concept and date, so one busy company spreads over
+    many tasks.
     """
-    ranked = staged.withColumn("_rn", F.row_number().over(dedupe_window()))
+    ranked = gather_groups(staged).withColumn("_rn", F.row_number().over(dedupe_window()))
     return ranked.filter(F.col("_rn") == 1).select(*FACT_COLUMNS)
 
 

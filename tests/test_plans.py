@@ -46,6 +46,12 @@ def test_dedupe_limits_each_group_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_dedupe_sorts_no_rows_where_they_are_stored(spark, sf001):
+    """A task that sorted its part of the stored table would need memory for all rows in it."""
+    operators = re.findall(r"^\(\d+\) (\w+)", _plan(warehouse.dedupe_facts(spark, sf001)), re.MULTILINE)
+    assert operators[0] == "Scan" and operators.index("Exchange") < operators.index("Sort")
+
+
 def test_flattening_parses_no_document_inside_a_filter(spark, sf001):
     """A filter there would parse each document again, or once for every fact in it."""
     conditions = [line for line in _plan(ingest.flatten_company_facts(spark, sf001)).splitlines() if line.startswith("Condition")]
